@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans import analytics as A
+from lossbook.plans import dashboard as D
+from lossbook.session import fresh_work_dir
 from lossbook.sources.tables import read_star
 
 
@@ -108,3 +110,88 @@ def policies_with_fraud(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.claim_amount_percentiles(read_star(spark, folder))
+
+
+# --- dashboard datasets -------------------------------------------------------
+
+def base_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return D.base_measures(read_star(spark, folder))
+
+
+def policy_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return D.policy_measures(read_star(spark, folder))
+
+
+def rate_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return D.rate_measures(read_star(spark, folder))
+
+
+def kpi_rag_status(spark: SparkSession, folder: str) -> DataFrame:
+    return D.kpi_rag_status(read_star(spark, folder))
+
+
+def overall_book_rag(spark: SparkSession, folder: str) -> DataFrame:
+    return D.overall_book_rag(read_star(spark, folder))
+
+
+def calendar_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.calendar_month_trend(read_star(spark, folder))
+
+
+def ytd_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return D.ytd_claims(read_star(spark, folder))
+
+
+def region_fraud_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return D.region_fraud_ranking(read_star(spark, folder))
+
+
+def selected_region_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return D.selected_region_kpis(read_star(spark, folder))
+
+
+def claims_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
+    return D.claims_by_policy_type(read_star(spark, folder))
+
+
+def fraud_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    return D.fraud_by_occupation(read_star(spark, folder))
+
+
+def top_fraud_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_fraud_claims(read_star(spark, folder))
+
+
+def approval_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return D.approval_by_severity(read_star(spark, folder))
+
+
+def claim_drill_through(spark: SparkSession, folder: str) -> DataFrame:
+    """The drill-through page for its default selection (Ohio, 250/500, major damage)."""
+    return D.claim_drill_through(read_star(spark, folder), state=D.DRILL_STATE, csl=D.DRILL_CSL,
+                                 severity=D.DRILL_SEVERITY)
+
+
+def claims_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return D.claims_by_age_band(read_star(spark, folder))
+
+
+def state_fraud_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return D.state_fraud_spread(read_star(spark, folder))
+
+
+def policy_claim_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return D.policy_claim_summary(read_star(spark, folder))
+
+
+def monthly_state_fraud_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return D.monthly_state_fraud_matrix(read_star(spark, folder))
+
+
+def severity_state_rag_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return D.severity_state_rag_grid(read_star(spark, folder))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every dashboard dataset to a fresh folder below the shared folder."""
+    return D.publish_dashboard(read_star(spark, folder), fresh_work_dir(spark, "dashboard"))
