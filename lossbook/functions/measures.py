@@ -112,7 +112,7 @@ def status_color(status: Column, colors: Mapping[str, str] | None = None) -> Col
     """Display colour of a status; NULL for a NULL status."""
     colors = dict(colors or DEFAULT_COLORS)
     lookup = F.create_map(*[F.lit(x) for kv in colors.items() for x in kv])
-    return F.element_at(lookup, status) if colors else F.lit(None).cast("string")
+    return F.try_element_at(lookup, status) if colors else F.lit(None).cast("string")
 
 
 def worst_status(*statuses: Column) -> Column:
@@ -125,3 +125,8 @@ def worst_status(*statuses: Column) -> Column:
 def month_start(date_col: Column | str) -> Column:
     """First day of the calendar month of a date, as a date."""
     return F.trunc(_col(date_col), "month")
+
+
+def claim_status_expected(fraud: Column) -> Column:
+    """Status implied by the fraud flag: Denied when true, Approved otherwise."""
+    return F.when(fraud == F.lit(True), F.lit(DENIED)).otherwise(F.lit(APPROVED))

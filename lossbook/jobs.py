@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans import analytics as A
+from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
+from lossbook.plans import extract as X
 from lossbook.session import fresh_work_dir
-from lossbook.sources.tables import read_star
+from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
 
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +197,75 @@ def severity_state_rag_grid(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every dashboard dataset to a fresh folder below the shared folder."""
     return D.publish_dashboard(read_star(spark, folder), fresh_work_dir(spark, "dashboard"))
+
+
+# --- data quality and integrity ---------------------------------------------
+
+def check_star_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_not_null(read_star(spark, folder))
+
+
+def check_star_type_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_type_limits(read_star(spark, folder))
+
+
+def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_constraints(read_star(spark, folder))
+
+
+def check_star_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_unique_keys(read_star(spark, folder))
+
+
+def check_star_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_foreign_keys(read_star(spark, folder))
+
+
+def orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return V.orphan_claims(read_star(spark, folder))
+
+
+def claim_status_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return V.claim_status_mismatches(read_star(spark, folder))
+
+
+# --- raw extract and staging batch -----------------------------------------
+
+def stage_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return X.stage_claim_extract(read_claim_extract(spark, folder))
+
+
+def clean_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return X.clean_claim_extract(read_claim_extract(spark, folder))
+
+
+def claim_extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return X.claim_extract_quality_report(read_claim_extract(spark, folder))
+
+
+def duplicate_extract_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return X.duplicate_extract_policies(read_claim_extract(spark, folder), read_star(spark, folder).policies)
+
+
+def dedupe_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return X.dedupe_claim_extract(read_claim_extract(spark, folder))
+
+
+def extract_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extract_surrogate_keys(read_claim_extract(spark, folder))
+
+
+def staged_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return X.staged_surrogate_keys(read_staged_claims(spark, folder))
+
+
+def link_policies_by_age_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return X.link_policies_by_age_zip(read_staged_claims(spark, folder))
+
+
+def link_claims_by_incident_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return X.link_claims_by_incident_policy(read_staged_claims(spark, folder))
+
+
+def append_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return X.append_batch_keys(read_claim_extract(spark, folder), read_star(spark, folder))
