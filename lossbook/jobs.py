@@ -18,7 +18,9 @@ from lossbook.plans import analytics as A
 from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
 from lossbook.plans import extract as X
+from lossbook.plans import loading as L
 from lossbook.session import fresh_work_dir
+from lossbook.sources.lake import Lake, table_counts
 from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
 
 
@@ -269,3 +271,67 @@ def link_claims_by_incident_policy(spark: SparkSession, folder: str) -> DataFram
 
 def append_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
     return X.append_batch_keys(read_claim_extract(spark, folder), read_star(spark, folder))
+
+
+# --- loads and stored tables --------------------------------------------------
+# Each job works on a new lake below the shared folder, seeded with a copy of
+# the folder's star tables, so the folder itself is never written.
+
+def seeded_lake(spark: SparkSession, folder: str, purpose: str) -> Lake:
+    """A new lake holding a copy of ``folder``'s star tables."""
+    return Lake.create(spark, fresh_work_dir(spark, purpose), seed=read_star(spark, folder))
+
+
+def load_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "load")
+    return L.load_claim_extract(lake, read_claim_extract(spark, folder))
+
+
+def run_claim_etl(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "etl")
+    return L.run_claim_etl_report(lake, read_claim_extract(spark, folder))
+
+
+def quarantine_load_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "quarantine")
+    return L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
+
+
+def resume_extract_load(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "resume")
+    return L.resume_extract_load(lake, read_claim_extract(spark, folder))
+
+
+def load_staged_claims(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "staged")
+    return L.load_staged_claims(lake, read_staged_claims(spark, folder))
+
+
+def truncate_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "truncate")
+    return L.truncate_star_tables(lake)
+
+
+def refresh_claim_status(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "refresh")
+    return L.refresh_claim_status_in_lake(lake)
+
+
+def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "summary")
+    return L.stored_monthly_kpi_summary(lake)
+
+
+def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine-load the extract into a copy of the star, then reconcile its row counts."""
+    lake = seeded_lake(spark, folder, "reconcile")
+    before = table_counts(lake.star())
+    outcomes = L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
+    loaded = outcomes.where("outcome = 'loaded'").count()
+    return V.reconcile_row_counts(lake.star(), {t: before[t] + loaded for t in before})
+
+
+def build_star_from_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Key ranges and row counts of the star tables built under both loader profiles."""
+    return L.build_summary(read_claim_extract(spark, folder), read_staged_claims(spark, folder),
+                           read_star(spark, folder))

@@ -56,12 +56,12 @@ def parse_text(value: Column, dtype: T.DataType) -> Column:
     return F.trim(v).cast(dtype)
 
 
-def stage_extract(extract: DataFrame) -> DataFrame:
+def stage_extract(extract: DataFrame, provenance: tuple[str, ...] = LINE_KEY) -> DataFrame:
     """Landed extract lines in the typed 40-column staging shape (junk column dropped).
 
-    Copies of a line are kept; provenance columns come first.
+    Copies of a line are kept; the ``provenance`` columns come first.
     """
-    keep = [c for c in ("source_file", "source_line") if c in extract.columns]
+    keep = [c for c in provenance if c in extract.columns]
     cols = [parse_text(F.col(n), t).alias(n) for n, t in EXTRACT_COLUMNS]
     return extract.drop(JUNK_COLUMN).select(*keep, *cols)
 
