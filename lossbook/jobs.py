@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.plans import analytics as A
+from lossbook.plans import approx as P
 from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
 from lossbook.plans import extract as X
 from lossbook.plans import loading as L
+from lossbook.plans import scoring as M
 from lossbook.session import fresh_work_dir
 from lossbook.sources.lake import Lake, table_counts
 from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
@@ -335,3 +337,22 @@ def build_star_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Key ranges and row counts of the star tables built under both loader profiles."""
     return L.build_summary(read_claim_extract(spark, folder), read_staged_claims(spark, folder),
                            read_star(spark, folder))
+
+
+# --- approximate aggregates and scoring -------------------------------------
+
+def approx_claim_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_claim_amount_percentiles(read_star(spark, folder))
+
+
+def approx_median_claim_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_median_claim_by_state(read_star(spark, folder))
+
+
+def approx_distinct_policies_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_distinct_policies_by_state(read_star(spark, folder))
+
+
+def fraud_claim_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on incidents before 2020 and score the claims of 2020."""
+    return M.fraud_claim_scores(read_star(spark, folder))
