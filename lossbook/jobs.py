@@ -22,6 +22,7 @@ from lossbook.plans import extract as X
 from lossbook.plans import loading as L
 from lossbook.plans import scoring as M
 from lossbook.session import fresh_work_dir
+from lossbook.streaming import extract_stream as S
 from lossbook.sources.lake import Lake, table_counts
 from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
 
@@ -356,3 +357,26 @@ def approx_distinct_policies_by_state(spark: SparkSession, folder: str) -> DataF
 def fraud_claim_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on incidents before 2020 and score the claims of 2020."""
     return M.fraud_claim_scores(read_star(spark, folder))
+
+
+# --- streaming ----------------------------------------------------------------
+# The folder's claim_extract table is read as a file stream; outputs go to a
+# new lake and the stream checkpoint below the shared folder.
+
+def _extract_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return S.read_extract_stream(spark, folder, file_glob="claim_extract.parquet")
+
+
+def stream_extract_load(spark: SparkSession, folder: str) -> DataFrame:
+    lake = seeded_lake(spark, folder, "stream-load")
+    return S.stream_extract_load(_extract_stream(spark, folder), lake, f"{lake.root}/_stream_checkpoint")
+
+
+def stream_extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake.create(spark, fresh_work_dir(spark, "stream-quality"))
+    return S.stream_extract_quality_report(_extract_stream(spark, folder), lake, f"{lake.root}/_stream_checkpoint")
+
+
+def stream_monthly_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake.create(spark, fresh_work_dir(spark, "stream-monthly"))
+    return S.stream_monthly_claim_counts(_extract_stream(spark, folder), lake, f"{lake.root}/_stream_checkpoint")

@@ -143,26 +143,31 @@ QUALITY_METRICS = (
 )
 
 
+def additive_quality_counters() -> dict[str, Column]:
+    """The six findings that are plain row counts (they add up across batches)."""
+    parts = F.col("injury_claim") + F.col("property_claim") + F.col("vehicle_claim")
+    mismatch = F.abs(F.col("total_claim_amount") - parts) > F.lit(0.01).cast("decimal(3,2)")
+    age = F.col("age")
+    return {
+        QUALITY_METRICS[0]: F.count_if(F.col("collision_type") == PLACEHOLDER),
+        QUALITY_METRICS[1]: F.count_if(F.col("property_damage") == PLACEHOLDER),
+        QUALITY_METRICS[2]: F.count_if(F.col("police_report_available") == PLACEHOLDER),
+        QUALITY_METRICS[3]: F.count_if(F.col("umbrella_limit") < 0),
+        QUALITY_METRICS[4]: F.count_if(mismatch),
+        QUALITY_METRICS[5]: F.count_if(age.isNull() | ~age.between(16, 100)),
+    }
+
+
 def quality_counters(staged: DataFrame) -> list[Column]:
     """Aggregate columns of the seven warning-level findings of staged extract rows.
 
     ``duplicate_policy_numbers`` needs the distinct count, which Spark
     computes with a two-phase aggregate (partial counts per key first).
     """
-    parts = F.col("injury_claim") + F.col("property_claim") + F.col("vehicle_claim")
-    mismatch = F.abs(F.col("total_claim_amount") - parts) > F.lit(0.01).cast("decimal(3,2)")
-    age = F.col("age")
     distinct_numbers = (F.count_distinct("policy_number")
                         + F.max(F.col("policy_number").isNull().cast("int")))
-    return [
-        F.count_if(F.col("collision_type") == PLACEHOLDER).alias(QUALITY_METRICS[0]),
-        F.count_if(F.col("property_damage") == PLACEHOLDER).alias(QUALITY_METRICS[1]),
-        F.count_if(F.col("police_report_available") == PLACEHOLDER).alias(QUALITY_METRICS[2]),
-        F.count_if(F.col("umbrella_limit") < 0).alias(QUALITY_METRICS[3]),
-        F.count_if(mismatch).alias(QUALITY_METRICS[4]),
-        F.count_if(age.isNull() | ~age.between(16, 100)).alias(QUALITY_METRICS[5]),
-        (F.count("*") - F.coalesce(distinct_numbers, F.lit(0))).alias(QUALITY_METRICS[6]),
-    ]
+    return [c.alias(n) for n, c in additive_quality_counters().items()] + [
+        (F.count("*") - F.coalesce(distinct_numbers, F.lit(0))).alias(QUALITY_METRICS[6])]
 
 
 def metrics_to_rows(wide: DataFrame, names: tuple[str, ...] | list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from lossbook.operators import cleaning as C
 from lossbook.operators import validation as V
 from lossbook.operators.ordering import global_row_number
 from lossbook.plans import analytics as A
-from lossbook.plans.extract import source_order, staged_order
+from lossbook.plans.extract import SOURCE_ORDER, source_order, staged_order
 from lossbook.schema import LINE_KEY, LOAD_ORDER, PRIMARY_KEYS, STAR_TABLES, Star
 from lossbook.session import shared_dir
 from lossbook.sources.lake import LOAD_PROGRESS, Lake, table_counts
@@ -64,30 +64,35 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols)
 
 
-def judge_lines(staged: DataFrame, known_policies: DataFrame) -> DataFrame:
+def judge_lines(staged: DataFrame, known_policies: DataFrame, keep_first: bool = False) -> DataFrame:
     """Clean staged extract rows and judge each against the fatal rules.
 
     Adds ``reason``: NULL when the row may load, else the first that applies
     of ``bad_fraud_flag`` (not exactly Y or N), ``duplicate_policy`` (its
     number is on another row of ``staged`` or already among
     ``known_policies``) and ``rule_violation`` (the cleaned row breaks a star
-    rule).  Repeated numbers are found with an aggregate joined back, so a
-    number held by a third of the rows is still counted in parallel.
+    rule).  With ``keep_first`` the earliest row of a repeated number in
+    source order is not a duplicate.  Repeated numbers are found with an
+    aggregate joined back, so a number held by a third of the rows is still
+    handled in parallel.
     """
     s = staged.withColumn("_raw_fraud", F.col("fraud_reported"))
+    line = F.struct(*[F.col(c) for c in SOURCE_ORDER]) if keep_first else None
+    firsts = [F.min(line).alias("_first_line")] if keep_first else [F.lit(None).alias("_first_line")]
     per_number = (s.where(F.col("policy_number").isNotNull()).groupBy("policy_number")
-                  .agg(F.count("*").alias("_pn_rows")))
+                  .agg(F.count("*").alias("_pn_rows"), *firsts))
     history = (known_policies.select("policy_number").where(F.col("policy_number").isNotNull()).distinct()
                .withColumn("_in_history", F.lit(True)))
     joined = s.join(per_number, "policy_number", "left").join(history, "policy_number", "left")
     clean = C.clean_staged(joined, strict=False)
     bad_flag = ~F.coalesce(F.col("_raw_fraud").isin("Y", "N"), F.lit(False))
-    dup = F.coalesce(F.col("_pn_rows") > 1, F.lit(False)) | F.coalesce(F.col("_in_history"), F.lit(False))
+    repeated = (line != F.col("_first_line")) if keep_first else (F.col("_pn_rows") > 1)
+    dup = F.coalesce(repeated, F.lit(False)) | F.coalesce(F.col("_in_history"), F.lit(False))
     violation = _any([V.row_rule_failures(t, clean) for t in LOAD_ORDER])
     reason = (F.when(bad_flag, F.lit(BAD_FRAUD_FLAG)).when(dup, F.lit(DUPLICATE_POLICY))
               .when(violation, F.lit(RULE_VIOLATION)))
-    return (clean.withColumns({"_bad_flag": bad_flag, "reason": reason})
-            .drop("_pn_rows", "_in_history"))
+    return (clean.withColumns({"_bad_flag": bad_flag, "_violation": violation, "reason": reason})
+            .drop("_pn_rows", "_in_history", "_first_line"))
 
 
 def build_star_etl(keyed: DataFrame, maxima: Mapping[str, int], load_ts: dt.datetime) -> Star:
