@@ -280,54 +280,54 @@ def append_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
 # Each job works on a new lake below the shared folder, seeded with a copy of
 # the folder's star tables, so the folder itself is never written.
 
-def seeded_lake(spark: SparkSession, folder: str, purpose: str) -> Lake:
+def _seeded_lake(spark: SparkSession, folder: str, purpose: str) -> Lake:
     """A new lake holding a copy of ``folder``'s star tables."""
     return Lake.create(spark, fresh_work_dir(spark, purpose), seed=read_star(spark, folder))
 
 
 def load_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "load")
+    lake = _seeded_lake(spark, folder, "load")
     return L.load_claim_extract(lake, read_claim_extract(spark, folder))
 
 
 def run_claim_etl(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "etl")
+    lake = _seeded_lake(spark, folder, "etl")
     return L.run_claim_etl_report(lake, read_claim_extract(spark, folder))
 
 
 def quarantine_load_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "quarantine")
+    lake = _seeded_lake(spark, folder, "quarantine")
     return L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
 
 
 def resume_extract_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "resume")
+    lake = _seeded_lake(spark, folder, "resume")
     return L.resume_extract_load(lake, read_claim_extract(spark, folder))
 
 
 def load_staged_claims(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "staged")
+    lake = _seeded_lake(spark, folder, "staged")
     return L.load_staged_claims(lake, read_staged_claims(spark, folder))
 
 
 def truncate_star_tables(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "truncate")
+    lake = _seeded_lake(spark, folder, "truncate")
     return L.truncate_star_tables(lake)
 
 
 def refresh_claim_status(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "refresh")
+    lake = _seeded_lake(spark, folder, "refresh")
     return L.refresh_claim_status_in_lake(lake)
 
 
 def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "summary")
+    lake = _seeded_lake(spark, folder, "summary")
     return L.stored_monthly_kpi_summary(lake)
 
 
 def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-load the extract into a copy of the star, then reconcile its row counts."""
-    lake = seeded_lake(spark, folder, "reconcile")
+    lake = _seeded_lake(spark, folder, "reconcile")
     before = table_counts(lake.star())
     outcomes = L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
     loaded = outcomes.where("outcome = 'loaded'").count()
@@ -368,7 +368,7 @@ def _extract_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_extract_load(spark: SparkSession, folder: str) -> DataFrame:
-    lake = seeded_lake(spark, folder, "stream-load")
+    lake = _seeded_lake(spark, folder, "stream-load")
     return S.stream_extract_load(_extract_stream(spark, folder), lake, f"{lake.root}/_stream_checkpoint")
 
 
