@@ -62,7 +62,7 @@ def claim_features(star: Star) -> DataFrame:
         *[F.col(c) for c in NUMERIC if c not in ("property_damage_code", "police_report_code", "policy_age_days")])
 
 
-def fraud_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def fraud_pipeline(max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features", handleInvalid="keep")
