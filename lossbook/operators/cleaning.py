@@ -66,6 +66,16 @@ def stage_extract(extract: DataFrame, provenance: tuple[str, ...] = LINE_KEY) ->
     return extract.drop(JUNK_COLUMN).select(*keep, *cols)
 
 
+def apply_defaults(df: DataFrame, load_ts) -> DataFrame:
+    """Fill columns a delivery omitted: capital gains and loss with 0, created_at with the load time.
+
+    A column that is present keeps its values, NULLs included.
+    """
+    defaults = {"capital_gains": F.lit(0), "capital_loss": F.lit(0),
+                "created_at": F.lit(load_ts).cast("timestamp_ntz")}
+    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
 def yes_no(value: Column) -> Column:
     """``YES`` true, ``NO`` false, anything else NULL (case matters)."""
     return F.when(value == "YES", F.lit(True)).when(value == "NO", F.lit(False))

@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lossbook import jobs
 from lossbook.operators import cleaning as C
@@ -115,4 +114,3 @@ def test_surrogate_keys_are_gap_free_and_split_independent(spark, sf001):
     assert keys == list(range(11, 11 + extract.count()))
     b = X.extract_surrogate_keys(extract.repartition(3), offset=10)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert F is not None
