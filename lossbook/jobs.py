@@ -119,6 +119,14 @@ def claim_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.claim_amount_percentiles(read_star(spark, folder))
 
 
+def claims_against_premium_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return A.claims_against_premium_by_state(read_star(spark, folder))
+
+
+def claim_reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return A.claim_reporting_lag(read_star(spark, folder))
+
+
 # --- dashboard datasets -------------------------------------------------------
 
 def base_measures(spark: SparkSession, folder: str) -> DataFrame:
