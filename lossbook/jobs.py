@@ -23,7 +23,7 @@ from lossbook.plans import loading as L
 from lossbook.plans import scoring as M
 from lossbook.session import fresh_work_dir
 from lossbook.streaming import extract_stream as S
-from lossbook.sources.lake import Lake, table_counts
+from lossbook.sources.lake import Lake, lake_counts
 from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
 
 
@@ -336,7 +336,7 @@ def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-load the extract into a copy of the star, then reconcile its row counts."""
     lake = _seeded_lake(spark, folder, "reconcile")
-    before = table_counts(lake.star())
+    before = lake_counts(lake)
     outcomes = L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
     loaded = outcomes.where("outcome = 'loaded'").count()
     return V.reconcile_row_counts(lake.star(), {t: before[t] + loaded for t in before})

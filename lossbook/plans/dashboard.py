@@ -10,6 +10,8 @@ match keeps NULLs there), and only the lookups a call needs are joined.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -658,23 +660,26 @@ def dashboard_datasets(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def publish_dashboard(star: Star, out_dir: str) -> DataFrame:
+def publish_dashboard(star: Star, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Recompute every dashboard dataset and write each as Parquet under ``out_dir``.
 
-    Each dataset goes to its own new folder ``<out_dir>/<name>``; the result
-    lists the datasets with their row counts and paths, read back from what
-    was written.
+    Each dataset goes to its own new folder ``<out_dir>/<name>``.  The
+    datasets are independent, so up to ``parallel_jobs`` of them are computed
+    and written at once as concurrent Spark jobs.  The result lists the
+    datasets with their row counts and paths, read back from what was written.
     """
     spark = star.claims.sparkSession
-    written = []
-    for name, df in dashboard_datasets(star).items():
+    datasets = dashboard_datasets(star)
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(publish, datasets.items()))
     parts = [spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count("*").alias("rows"),
                                            F.lit(path).alias("path"))
              for name, path in written]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -30,7 +30,7 @@ from lossbook.plans import analytics as A
 from lossbook.plans.extract import SOURCE_ORDER, source_order, staged_order
 from lossbook.schema import LINE_KEY, LOAD_ORDER, PRIMARY_KEYS, STAR_TABLES, Star
 from lossbook.session import shared_dir
-from lossbook.sources.lake import LOAD_PROGRESS, Lake, table_counts
+from lossbook.sources.lake import LOAD_PROGRESS, Lake, lake_counts, lake_maxima
 
 APPENDED = tuple(f"appended_{t.split('_', 1)[1]}" for t in LOAD_ORDER)
 FINAL = tuple(f"final_{t.split('_', 1)[1]}" for t in LOAD_ORDER)
@@ -175,8 +175,8 @@ def run_claim_etl(lake: Lake, extract: DataFrame, reset: bool = False, truncate:
         before = {t: 0 for t in LOAD_ORDER}
         maxima = {t: 0 for t in LOAD_ORDER}
     else:
-        before = table_counts(star)
-        maxima = star_maxima(star)
+        before = lake_counts(lake, version)
+        maxima = lake_maxima(lake, version)
     keyed = global_row_number(judged, source_order(judged), "_i")
     segments = write_star_segments(lake, build_star_etl(keyed, maxima, load_ts))
     if reset:
@@ -198,7 +198,7 @@ def run_claim_etl_report(lake: Lake, extract: DataFrame, reset: bool = False, tr
                          load_ts: dt.datetime | None = None) -> DataFrame:
     """The documented loader's entry point: load metrics plus each star table's final row count."""
     metrics = run_claim_etl(lake, extract, reset=reset, truncate=truncate, load_ts=load_ts)
-    final = table_counts(lake.star())
+    final = lake_counts(lake)
     metrics += [(name, final[t]) for name, t in zip(FINAL, LOAD_ORDER)]
     return _metric_frame(extract.sparkSession, metrics)
 
@@ -259,7 +259,7 @@ def quarantine_load_claim_extract(lake: Lake, extract: DataFrame, load_ts: dt.da
     done = lake.read_or_empty("line_outcomes", version).select(*LINE_KEY)
     new = materialize(judged.join(done, list(LINE_KEY), "left_anti"))
     if new.limit(1).count():
-        _load_judged(lake, new, star_maxima(star), load_ts, version + 1, expect_version=version)
+        _load_judged(lake, new, lake_maxima(lake, version), load_ts, version + 1, expect_version=version)
     lines = C.dedupe_lines(extract).select(*LINE_KEY)
     return (lake.read("line_outcomes").join(lines, list(LINE_KEY), "left_semi")
             .select(*LINE_KEY, "outcome", "reason"))
@@ -286,7 +286,7 @@ def resume_extract_load(lake: Lake, extract: DataFrame, stop_after_files: int |
              .agg(F.min("received_at").alias("received_at"), F.count("*").alias("lines"),
                   F.count_if(F.col("reason").isNull()).alias("loaded_lines"))
              .orderBy("received_at", "source_file").collect())  # one row per source file
-    maxima = star_maxima(base)
+    maxima = lake_maxima(lake, base_version)
     loaded_before = 0
     processed = 0
     for f in files:
@@ -368,7 +368,7 @@ def load_staged_claims(lake: Lake, staged: DataFrame, load_ts: dt.datetime | Non
     load_ts = load_ts or now_utc()
     version, _ = lake.state()
     star = lake.star(version)
-    built = build_star_staging(staged, star_maxima(star), load_ts)
+    built = build_star_staging(staged, lake_maxima(lake, version), load_ts)
     built = Star.of({t: materialize(built.table(t)) for t in LOAD_ORDER})
     parts = [built.table(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("built_rows"),
                                 F.count_if(V.row_rule_failures(t, built.table(t))).alias("bad_rows"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from lossbook.operators import cleaning as C
 from lossbook.plans import loading as L
 from lossbook.schema import EXTRACT_NAMES, JUNK_COLUMN, LINE_KEY
-from lossbook.sources.lake import Lake
+from lossbook.sources.lake import Lake, lake_maxima
 
 EXTRACT_FILE_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType(), True),
@@ -87,7 +87,7 @@ def load_batch(lake: Lake, batch: DataFrame, batch_id: int, load_ts: dt.datetime
     numbers = judged.select("policy_number").where(F.col("policy_number").isNotNull()).distinct()
     extra = {"seen_policies": [lake.write_segment("seen_policies", numbers)],
              "stream_batches": [_batch_record(lake, batch_id, base)]}
-    maxima = L.star_maxima(lake.star(version))
+    maxima = lake_maxima(lake, version)
     L._load_judged(lake, judged, maxima, load_ts, version + 1, extra_append=extra, expect_version=version)
 
 
