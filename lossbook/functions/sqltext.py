@@ -1,6 +1,6 @@
-"""Text snippets for the reference SQL kept beside each report.
+"""Text snippets for the check SQL kept beside each report.
 
-The reference SQL states a report's result in plain SQL (DuckDB dialect) so
+The check SQL states a report's result in plain SQL (DuckDB dialect) so
 that tests can compare the Spark plan with an independent engine.  DuckDB
 divides decimals in floating point, so the snippets round in exact integers:
 for integers a and b > 0, ``a / b`` rounded half away from zero is

@@ -156,7 +156,7 @@ def row_rule_failures(table: str, df: DataFrame) -> Column:
     return bad
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- check SQL ------------------------------------------------------------
 
 def _sql_union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)

@@ -110,7 +110,7 @@ def append_batch_keys(extract: DataFrame, star: Star) -> DataFrame:
                     (F.col("existing_max") + F.col("rows")).alias("last_key"), "rows"))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- check SQL ------------------------------------------------------------
 
 _TOKENS = ", ".join("''" if t == "" else "'" + t.replace("'", "''") + "'" for t in C.NULL_TOKENS)
 

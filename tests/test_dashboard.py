@@ -1,4 +1,4 @@
-"""Dashboard datasets against their reference SQL, plus grouping and empty-selection cases."""
+"""Dashboard datasets against their check SQL, plus grouping and empty-selection cases."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_dataset_matches_reference_sql(spark, sf001, name, sql, ordered):
+def test_dataset_matches_check_sql(spark, sf001, name, sql, ordered):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, duck(sf001), sql, ordered=ordered)
 

@@ -1,4 +1,4 @@
-"""Integrity checks and extract jobs against reference SQL, plus dirty-row cases."""
+"""Integrity checks and extract jobs against check SQL, plus dirty-row cases."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_check_sql(spark, sf001, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, duck(sf001), sql)
 
