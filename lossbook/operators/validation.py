@@ -86,12 +86,16 @@ def check_foreign_keys(star: Star) -> DataFrame:
     """Child rows whose non-NULL reference finds no parent: (child_column, parent_column, unresolved_rows)."""
     frames = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        refs = star.table(child).select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+        # Rows per referenced value first: partial aggregation collapses a hot
+        # value (the fleet policy) before the shuffle, and the anti join then
+        # works on distinct values in the same partitioning.
+        refs = (star.table(child).where(F.col(ccol).isNotNull())
+                .groupBy(F.col(ccol).alias("_k")).agg(F.count("*").alias("_rows")))
         keys = star.table(parent).select(F.col(pcol).alias("_k"))
         frames.append(refs.join(keys, "_k", "left_anti").agg(
             F.lit(f"{child}.{ccol}").alias("child_column"),
             F.lit(f"{parent}.{pcol}").alias("parent_column"),
-            F.count("*").alias("unresolved_rows")))
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("unresolved_rows")))
     return _union(frames)
 
 
@@ -116,9 +120,9 @@ def reconcile_row_counts(star: Star, expected: Mapping[str, int] | DataFrame) ->
 
 def orphan_claims(star: Star) -> DataFrame:
     """One row: claims whose incident does not exist."""
-    return (star.claims.select("incident_id")
-            .join(star.incidents.select("incident_id"), "incident_id", "left_anti")
-            .agg(F.count("*").alias("orphan_claims")))
+    refs = star.claims.groupBy("incident_id").agg(F.count("*").alias("_rows"))
+    return (refs.join(star.incidents.select("incident_id"), "incident_id", "left_anti")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_claims")))
 
 
 def claim_status_mismatches(star: Star) -> DataFrame:
