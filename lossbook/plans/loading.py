@@ -136,9 +136,20 @@ def conform(star: Star) -> Star:
                     for t in LOAD_ORDER})
 
 
+# Columns each new segment is sorted by inside its files, so Parquet row-group
+# statistics let date and state filters skip data.
+SEGMENT_SORT = {"fact_incidents": ("incident_date", "incident_state")}
+
+
 def write_star_segments(lake: Lake, star: Star) -> dict[str, list[str]]:
     """Write the five tables as new segments, parents before children."""
-    return {t: [lake.write_segment(t, star.table(t))] for t in LOAD_ORDER}
+    out = {}
+    for t in LOAD_ORDER:
+        df = star.table(t)
+        if t in SEGMENT_SORT:
+            df = df.sortWithinPartitions(*SEGMENT_SORT[t])
+        out[t] = [lake.write_segment(t, df)]
+    return out
 
 
 def _metric_frame(spark: SparkSession, values: list[tuple[str, int]]) -> DataFrame:
