@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.functions import sqltext as S
 from lossbook.functions.measures import claim_status_expected
 from lossbook.operators import cleaning as C
 from lossbook.operators import validation as V
@@ -460,3 +461,25 @@ def build_summary(extract: DataFrame, staged: DataFrame, star: Star) -> DataFram
                                             F.count("*").alias("rows"), F.min(key).alias("first_key"),
                                             F.max(key).alias("last_key")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- check SQL ------------------------------------------------------------------
+
+REFRESH_CLAIM_STATUS_SQL = """
+SELECT claim_id, policy_number, incident_id, total_claim_amount, injury_claim, property_claim,
+       vehicle_claim, fraud_reported,
+       CASE WHEN fraud_reported THEN 'Denied' ELSE 'Approved' END AS claim_status, created_at,
+       claim_status IS DISTINCT FROM (CASE WHEN fraud_reported THEN 'Denied' ELSE 'Approved' END) AS changed
+FROM fact_claims
+"""
+
+MONTHLY_KPI_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT {S.month('i.incident_date')} AS claim_month, COUNT(*) AS n, SUM(c.total_claim_amount) AS s,
+         COUNT(*) FILTER (WHERE c.fraud_reported) AS f,
+         COUNT(*) FILTER (WHERE c.claim_status = 'Approved') AS ap
+  FROM fact_claims c JOIN fact_incidents i ON c.incident_id = i.incident_id GROUP BY 1)
+SELECT claim_month, n AS total_claims, {S.mean2('s', 'n')} AS avg_claim_amount,
+       {S.pct2('f', 'n')} AS fraud_rate_pct, {S.pct2('ap', 'n')} AS approval_rate_pct
+FROM m ORDER BY claim_month
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossbook.operators import cleaning as C
+from lossbook.plans import extract as X
 from lossbook.plans import loading as L
 from lossbook.schema import EXTRACT_NAMES, JUNK_COLUMN, LINE_KEY
 from lossbook.sources.lake import Lake, lake_maxima
@@ -173,3 +174,20 @@ def stream_monthly_claim_counts(lines: DataFrame, lake: Lake, checkpoint: str, o
     first_reads = lines.dropDuplicates(list(LINE_KEY))
     run_stream(first_reads, lambda df, i: monthly_counts_batch(lake, df, i), checkpoint, once)
     return monthly_counts_of(lake)
+
+
+# --- check SQL ------------------------------------------------------------------
+# The streamed counters must end equal to these batch statements over the table.
+
+STREAM_EXTRACT_QUALITY_REPORT_SQL = X.CLAIM_EXTRACT_QUALITY_REPORT_SQL
+
+STREAM_MONTHLY_CLAIM_COUNTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (source_file, source_line) * FROM claim_extract),
+d AS (SELECT TRY_STRPTIME(split_part(trim(CASE WHEN incident_date IN ({X._TOKENS}) THEN NULL
+                                              ELSE incident_date END), ' ', 1), '%Y-%m-%d') AS day,
+             incident_state, fraud_reported FROM lines)
+SELECT CAST(date_trunc('month', day) AS DATE) AS claim_month, incident_state, COUNT(*) AS claims,
+       COUNT(*) FILTER (WHERE fraud_reported = 'Y') AS fraud_claims
+FROM d WHERE day IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
