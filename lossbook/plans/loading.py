@@ -170,7 +170,6 @@ def run_claim_etl(lake: Lake, extract: DataFrame, reset: bool = False, truncate:
     Every extract row counts, lines ingested twice included.  Returns the
     load metrics; nothing changes when ``fatal_rows`` is above 0.
     """
-    spark = extract.sparkSession
     load_ts = load_ts or now_utc()
     version, _ = lake.state()
     star = lake.star(version)
