@@ -24,7 +24,8 @@ from lossbook.plans import scoring as M
 from lossbook.session import fresh_work_dir
 from lossbook.streaming import extract_stream as S
 from lossbook.sources.lake import Lake, lake_counts
-from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star
+from lossbook.schema import STAR_TABLES
+from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star, table_path
 
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,12 +286,14 @@ def append_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- loads and stored tables --------------------------------------------------
-# Each job works on a new lake below the shared folder, seeded with a copy of
-# the folder's star tables, so the folder itself is never written.
+# Each job works on a new lake below the shared folder that starts from the
+# folder's star table files by reference (nothing is copied); the lake writes
+# only new segments of its own, so the folder itself is never written.
 
 def _seeded_lake(spark: SparkSession, folder: str, purpose: str) -> Lake:
-    """A new lake holding a copy of ``folder``'s star tables."""
-    return Lake.create(spark, fresh_work_dir(spark, purpose), seed=read_star(spark, folder))
+    """A new lake whose first version is ``folder``'s star tables."""
+    return Lake.create(spark, fresh_work_dir(spark, purpose),
+                       adopt={t: table_path(folder, t) for t in STAR_TABLES})
 
 
 def load_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
