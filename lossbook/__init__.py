@@ -11,5 +11,3 @@ Plain functions from DataFrames to DataFrames:
 * ``lossbook.plans``      - the reporting queries, dashboard datasets and load jobs.
 * ``lossbook.streaming``  - continuous loading and counters over arriving extract files.
 """
-
-__all__ = ["schema"]

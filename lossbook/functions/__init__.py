@@ -1 +1 @@
-"""functions."""
+"""Column builders: exact rounding, rates, RAG statuses, and SQL text for checks."""

@@ -1 +1 @@
-"""operators."""
+"""Reusable distributed operators: global order, cleaning, validation."""

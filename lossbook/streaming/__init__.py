@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over landed extract files."""
