@@ -72,7 +72,8 @@ def _scan_partition(value_col: str, out_col: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         running = 0
         for pdf in batches:
-            cum = pdf[value_col].astype("int64").cumsum() + running
+            # A NULL adds nothing to a running sum, as in SQL.
+            cum = pdf[value_col].fillna(0).astype("int64").cumsum() + running
             if len(cum):
                 running = int(cum.iloc[-1])
             yield pdf.assign(**{out_col: cum})

@@ -119,3 +119,10 @@ def test_ordered_results_do_not_depend_on_partitioning(star, parts):
     assert sorted(map(tuple, A.running_claim_total(split).collect())) == base
     tiles = sorted(map(tuple, A.premium_quartiles(split).collect()))
     assert tiles == sorted(map(tuple, A.premium_quartiles(star).collect()))
+
+
+def test_running_sum_skips_nulls(spark):
+    from lossbook.operators.ordering import global_running_sum
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 7)], "k long, v long")
+    out = global_running_sum(df, [F.col("k")], "v", "run", partitions=2).orderBy("k").collect()
+    assert [r.run for r in out] == [5, 5, 12]
