@@ -17,6 +17,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,13 +58,19 @@ def _batch_record(lake: Lake, batch_id: int, base_version: int) -> str:
 
 
 def run_stream(lines: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               once: bool = True) -> None:
-    """Run ``handler`` on each micro-batch; with ``once`` process what has landed and stop."""
+               once: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Run ``handler`` on each micro-batch.
+
+    With ``once`` the query processes every file that has landed and stops
+    before this returns; otherwise it keeps polling every ``interval`` and the
+    running query is returned for the caller to watch or stop.
+    """
     writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     query = writer.start()
     if once:
         query.awaitTermination()
+    return query
 
 
 # --- continuous load with quarantine ----------------------------------------
@@ -92,14 +99,23 @@ def load_batch(lake: Lake, batch: DataFrame, batch_id: int, load_ts: dt.datetime
     L._load_judged(lake, judged, maxima, load_ts, version + 1, extra_append=extra, expect_version=version)
 
 
-def stream_extract_load(lines: DataFrame, lake: Lake, checkpoint: str, once: bool = True) -> DataFrame:
-    """Load extract lines continuously into ``lake``; returns every line's outcome so far."""
+def start_extract_load(lines: DataFrame, lake: Lake, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start loading extract lines into ``lake`` as they land."""
     load_ts = L.now_utc()
     first_reads = lines.dropDuplicates(list(LINE_KEY))
-    run_stream(first_reads, lambda df, i: load_batch(lake, df, i, load_ts), checkpoint, once)
+    return run_stream(first_reads, lambda df, i: load_batch(lake, df, i, load_ts), checkpoint, once)
+
+
+def line_outcomes_of(lake: Lake) -> DataFrame:
     return lake.read_or_empty("line_outcomes").select(*LINE_KEY, "outcome", "reason")
 
 
+def stream_extract_load(lines: DataFrame, lake: Lake, checkpoint: str) -> DataFrame:
+    """Load every landed extract line into ``lake``; returns every line's outcome so far."""
+    start_extract_load(lines, lake, checkpoint, once=True)
+    return line_outcomes_of(lake)
+
+
 # --- running quality counters -----------------------------------------------
 
 ADDITIVE = C.QUALITY_METRICS[:-1]  # the six plain row counts; the last needs a distinct count
@@ -134,9 +150,15 @@ def quality_report_of(lake: Lake) -> DataFrame:
     return C.metrics_to_rows(wide, C.QUALITY_METRICS)
 
 
-def stream_extract_quality_report(lines: DataFrame, lake: Lake, checkpoint: str, once: bool = True) -> DataFrame:
-    """Keep the extract quality counters current as rows stream in (copies counted)."""
-    run_stream(lines, lambda df, i: quality_batch(lake, df, i), checkpoint, once)
+def start_extract_quality_report(lines: DataFrame, lake: Lake, checkpoint: str,
+                                 once: bool = True) -> StreamingQuery:
+    """Start keeping the extract quality counters current as rows stream in."""
+    return run_stream(lines, lambda df, i: quality_batch(lake, df, i), checkpoint, once)
+
+
+def stream_extract_quality_report(lines: DataFrame, lake: Lake, checkpoint: str) -> DataFrame:
+    """The quality counters over every landed row (copies counted as the batch report does)."""
+    start_extract_quality_report(lines, lake, checkpoint, once=True)
     return quality_report_of(lake)
 
 
@@ -169,10 +191,16 @@ def monthly_counts_of(lake: Lake) -> DataFrame:
             .orderBy("claim_month", "incident_state"))
 
 
-def stream_monthly_claim_counts(lines: DataFrame, lake: Lake, checkpoint: str, once: bool = True) -> DataFrame:
-    """Running claims and fraud flags per incident month and state; each line counted once."""
+def start_monthly_claim_counts(lines: DataFrame, lake: Lake, checkpoint: str,
+                               once: bool = True) -> StreamingQuery:
+    """Start counting claims and fraud flags per incident month and state as lines land."""
     first_reads = lines.dropDuplicates(list(LINE_KEY))
-    run_stream(first_reads, lambda df, i: monthly_counts_batch(lake, df, i), checkpoint, once)
+    return run_stream(first_reads, lambda df, i: monthly_counts_batch(lake, df, i), checkpoint, once)
+
+
+def stream_monthly_claim_counts(lines: DataFrame, lake: Lake, checkpoint: str) -> DataFrame:
+    """Claims and fraud flags per incident month and state over every landed line, each once."""
+    start_monthly_claim_counts(lines, lake, checkpoint, once=True)
     return monthly_counts_of(lake)
 
 

@@ -95,3 +95,23 @@ def test_stream_load_matches_line_by_line_judgement(spark, sf0001, scratch):
     assert got == _brute_force_outcomes(spark, sf0001)
     loaded = sum(1 for v in got.values() if v is None)
     assert lake.star().claims.count() == read_star(spark, sf0001).claims.count() + loaded
+
+
+def test_continuous_query_picks_up_files_as_they_land(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    order = land_files(sf0001, landing, files=[])
+    land_files(sf0001, landing, files=order[:1])
+    lake = Lake.create(spark, os.path.join(scratch, "m"))
+    query = S.start_monthly_claim_counts(S.read_extract_stream(spark, landing), lake,
+                                         os.path.join(scratch, "ckpt"), once=False)
+    try:
+        query.processAllAvailable()
+        first = S.monthly_counts_of(lake).agg(F.sum("claims")).first()[0]
+        land_files(sf0001, landing, files=order[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    total = S.monthly_counts_of(lake).agg(F.sum("claims")).first()[0]
+    lines = read_claim_extract(spark, sf0001).dropDuplicates(["source_file", "source_line"])
+    valid = lines.where(S.incident_month_of(F.col("incident_date")).isNotNull()).count()
+    assert first < total == valid
