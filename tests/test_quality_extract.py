@@ -49,6 +49,7 @@ def test_checks_find_dirt_in_the_star(spark, sf001):
 
 
 def _raw_rows(spark, rows):
+    """Raw extract lines made up for the test, with per-row overrides (dirty values included)."""
     cols = ["source_file", "source_line"] + [n for n, _ in C.EXTRACT_COLUMNS] + ["c39"]
     data = []
     for i, overrides in enumerate(rows):
