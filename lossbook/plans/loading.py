@@ -28,8 +28,9 @@ from lossbook.operators import cleaning as C
 from lossbook.operators import validation as V
 from lossbook.operators.ordering import global_row_number
 from lossbook.plans import analytics as A
+from lossbook.plans import extract as X
 from lossbook.plans.extract import SOURCE_ORDER, source_order, staged_order
-from lossbook.schema import LINE_KEY, LOAD_ORDER, PRIMARY_KEYS, STAR_TABLES, Star
+from lossbook.schema import CHECK_RULES, EXTRACT_NAMES as C_EXTRACT_NAMES, LINE_KEY, LOAD_ORDER, PRIMARY_KEYS, STAR_TABLES, STRING_LIMITS, Star
 from lossbook.session import shared_dir
 from lossbook.sources.lake import LOAD_PROGRESS, Lake, lake_counts, lake_maxima
 
@@ -482,3 +483,97 @@ SELECT claim_month, n AS total_claims, {S.mean2('s', 'n')} AS avg_claim_amount,
        {S.pct2('f', 'n')} AS fraud_rate_pct, {S.pct2('ap', 'n')} AS approval_rate_pct
 FROM m ORDER BY claim_month
 """
+
+
+def _lenient_clean_sql(name: str) -> str:
+    """Cleaned value of one staged column in the check SQL (a bad fraud flag becomes NULL)."""
+    if name in C.ETL_PLACEHOLDER_COLUMNS and name not in C.YES_NO_COLUMNS:
+        return f"NULLIF({name}, '?') AS {name}"
+    if name in C.YES_NO_COLUMNS:
+        return f"CASE {name} WHEN 'YES' THEN TRUE WHEN 'NO' THEN FALSE END AS {name}"
+    if name == "fraud_reported":
+        return "CASE fraud_reported WHEN 'Y' THEN TRUE WHEN 'N' THEN FALSE END AS fraud_reported"
+    if name == "policy_annual_premium":
+        return ("CASE WHEN abs(ROUND(policy_annual_premium, 2)) < 100000000 "
+                "THEN CAST(ROUND(policy_annual_premium, 2) AS DECIMAL(10,2)) END AS policy_annual_premium")
+    if name in C.AMOUNT_COLUMNS:
+        return f"CASE WHEN abs(ROUND({name}, 2)) < 10000000000 THEN CAST(ROUND({name}, 2) AS DECIMAL(12,2)) END AS {name}"
+    return name
+
+
+def _violation_sql() -> str:
+    """A row of cleaned extract values breaks a declared star rule (check SQL)."""
+    present = set(C_EXTRACT_NAMES) | {"claim_status"}
+    parts = []
+    for t in LOAD_ORDER:
+        for c in V.not_null_columns(t):
+            if c in present:
+                parts.append(f"{c} IS NULL")
+    for _, c, n in STRING_LIMITS:
+        parts.append(f"COALESCE(length({c}) > {n}, FALSE)")
+    for t in LOAD_ORDER:
+        for f in STAR_TABLES[t].fields:
+            if f.name in present and f.dataType.simpleString() == "smallint":
+                parts.append(f"COALESCE(NOT ({f.name} BETWEEN -32768 AND 32767), FALSE)")
+    for _, _, pred in CHECK_RULES:
+        parts.append(f"COALESCE(NOT ({pred}), FALSE)")
+    return "(" + "\n    OR ".join(dict.fromkeys(parts)) + ")"
+
+
+def _judged_sql(lines: str) -> str:
+    """Check SQL: every row of ``lines`` (a staged relation) with its first failing reason."""
+    cleaned = ",\n         ".join(_lenient_clean_sql(n) for n in C_EXTRACT_NAMES)
+    return f"""
+  cl AS (
+    SELECT source_file, source_line, fraud_reported AS raw_fraud,
+           {cleaned},
+           CASE WHEN fraud_reported = 'Y' THEN 'Denied' ELSE 'Approved' END AS claim_status
+    FROM {lines}),
+  pn AS (SELECT policy_number AS pnum, COUNT(*) AS pn_rows FROM {lines} WHERE policy_number IS NOT NULL GROUP BY 1),
+  jd AS (
+    SELECT cl.*,
+           CASE WHEN raw_fraud IS NULL OR raw_fraud NOT IN ('Y', 'N') THEN 'bad_fraud_flag'
+                WHEN COALESCE(pn.pn_rows, 0) > 1
+                  OR EXISTS (SELECT 1 FROM dim_policies d WHERE d.policy_number = cl.policy_number)
+                  THEN 'duplicate_policy'
+                WHEN {_violation_sql()} THEN 'rule_violation' END AS reason
+    FROM cl LEFT JOIN pn ON cl.policy_number = pn.pnum)"""
+
+
+LOAD_CLAIM_EXTRACT_SQL = f"""
+WITH s AS ({X.STAGE_CLAIM_EXTRACT_SQL}),
+{_judged_sql('s')},
+q AS ({X.CLAIM_EXTRACT_QUALITY_REPORT_SQL.replace('ORDER BY o', '')}),
+a AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE raw_fraud IS NULL OR raw_fraud NOT IN ('Y', 'N')) AS bad,
+             COUNT(*) FILTER (WHERE reason IS NOT NULL) AS fatal FROM jd)
+SELECT metric, value FROM (
+  SELECT 1 AS o, metric, value FROM q UNION ALL
+  SELECT 2, 'bad_fraud_flags', bad FROM a UNION ALL
+  SELECT 3, 'fatal_rows', fatal FROM a UNION ALL
+  SELECT 4, 'appended_customers', CASE WHEN fatal = 0 THEN n ELSE 0 END FROM a UNION ALL
+  SELECT 5, 'appended_policies', CASE WHEN fatal = 0 THEN n ELSE 0 END FROM a UNION ALL
+  SELECT 6, 'appended_vehicles', CASE WHEN fatal = 0 THEN n ELSE 0 END FROM a UNION ALL
+  SELECT 7, 'appended_incidents', CASE WHEN fatal = 0 THEN n ELSE 0 END FROM a UNION ALL
+  SELECT 8, 'appended_claims', CASE WHEN fatal = 0 THEN n ELSE 0 END FROM a)
+ORDER BY o
+"""
+
+QUARANTINE_LOAD_CLAIM_EXTRACT_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (source_file, source_line) * FROM ({X.STAGE_CLAIM_EXTRACT_SQL})),
+{_judged_sql('s')}
+SELECT source_file, source_line, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS outcome, reason
+FROM jd
+"""
+
+RUN_CLAIM_ETL_SQL = f"""
+WITH m AS ({LOAD_CLAIM_EXTRACT_SQL}),
+f AS (
+  SELECT 'final_customers' AS metric, (SELECT COUNT(*) FROM dim_customers) AS base, 'appended_customers' AS added
+  UNION ALL SELECT 'final_policies', (SELECT COUNT(*) FROM dim_policies), 'appended_policies'
+  UNION ALL SELECT 'final_vehicles', (SELECT COUNT(*) FROM dim_vehicles), 'appended_vehicles'
+  UNION ALL SELECT 'final_incidents', (SELECT COUNT(*) FROM fact_incidents), 'appended_incidents'
+  UNION ALL SELECT 'final_claims', (SELECT COUNT(*) FROM fact_claims), 'appended_claims')
+SELECT metric, value FROM m
+UNION ALL
+SELECT f.metric, f.base + m.value FROM f JOIN m ON m.metric = f.added
+"""
