@@ -520,12 +520,20 @@ def _violation_sql() -> str:
     return "(" + "\n    OR ".join(dict.fromkeys(parts)) + ")"
 
 
-def _judged_sql(lines: str) -> str:
-    """Check SQL: every row of ``lines`` (a staged relation) with its first failing reason."""
+def _judged_sql(lines: str, keep_first: bool = False) -> str:
+    """Check SQL: every row of ``lines`` (a staged relation) with its first failing reason.
+
+    With ``keep_first`` only later rows of a repeated number (in received_at,
+    source_file, source_line order) are duplicates, as in the stream load.
+    """
     cleaned = ",\n         ".join(_lenient_clean_sql(n) for n in C_EXTRACT_NAMES)
+    first_col = ("ROW_NUMBER() OVER (PARTITION BY policy_number ORDER BY received_at, source_file, "
+                 "source_line) AS seq," if keep_first else "1 AS seq,")
+    repeated = "cl.seq > 1" if keep_first else "COALESCE(pn.pn_rows, 0) > 1"
     return f"""
   cl AS (
     SELECT source_file, source_line, fraud_reported AS raw_fraud,
+           {first_col}
            {cleaned},
            CASE WHEN fraud_reported = 'Y' THEN 'Denied' ELSE 'Approved' END AS claim_status
     FROM {lines}),
@@ -533,7 +541,7 @@ def _judged_sql(lines: str) -> str:
   jd AS (
     SELECT cl.*,
            CASE WHEN raw_fraud IS NULL OR raw_fraud NOT IN ('Y', 'N') THEN 'bad_fraud_flag'
-                WHEN COALESCE(pn.pn_rows, 0) > 1
+                WHEN ({repeated} AND cl.policy_number IS NOT NULL)
                   OR EXISTS (SELECT 1 FROM dim_policies d WHERE d.policy_number = cl.policy_number)
                   THEN 'duplicate_policy'
                 WHEN {_violation_sql()} THEN 'rule_violation' END AS reason
@@ -577,3 +585,19 @@ SELECT metric, value FROM m
 UNION ALL
 SELECT f.metric, f.base + m.value FROM f JOIN m ON m.metric = f.added
 """
+
+_STAGED_WITH_RECEIPT = f"""
+  SELECT DISTINCT ON (source_file, source_line) source_file, source_line, received_at,
+         {X._STAGED_SELECT}
+  FROM claim_extract"""
+
+RESUME_EXTRACT_LOAD_SQL = f"""
+WITH s AS ({_STAGED_WITH_RECEIPT}),
+{_judged_sql('s')},
+r AS (SELECT source_file, MIN(received_at) AS received_at FROM s GROUP BY 1)
+SELECT jd.source_file, r.received_at, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS loaded_lines,
+       COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines
+FROM jd JOIN r ON jd.source_file = r.source_file
+GROUP BY jd.source_file, r.received_at
+"""

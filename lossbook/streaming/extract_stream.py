@@ -219,3 +219,10 @@ SELECT CAST(date_trunc('month', day) AS DATE) AS claim_month, incident_state, CO
 FROM d WHERE day IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+STREAM_EXTRACT_LOAD_SQL = f"""
+WITH s AS ({L._STAGED_WITH_RECEIPT}),
+{L._judged_sql('s', keep_first=True)}
+SELECT source_file, source_line, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS outcome, reason
+FROM jd
+"""
