@@ -501,22 +501,24 @@ def _lenient_clean_sql(name: str) -> str:
     return name
 
 
-def _violation_sql() -> str:
-    """A row of cleaned extract values breaks a declared star rule (check SQL)."""
+def _violation_sql(tables: tuple[str, ...] = LOAD_ORDER) -> str:
+    """Cleaned row values break a declared rule of one of ``tables`` (check SQL)."""
     present = set(C_EXTRACT_NAMES) | {"claim_status"}
     parts = []
-    for t in LOAD_ORDER:
+    for t in tables:
         for c in V.not_null_columns(t):
             if c in present:
                 parts.append(f"{c} IS NULL")
-    for _, c, n in STRING_LIMITS:
-        parts.append(f"COALESCE(length({c}) > {n}, FALSE)")
-    for t in LOAD_ORDER:
+    for t, c, n in STRING_LIMITS:
+        if t in tables:
+            parts.append(f"COALESCE(length({c}) > {n}, FALSE)")
+    for t in tables:
         for f in STAR_TABLES[t].fields:
             if f.name in present and f.dataType.simpleString() == "smallint":
                 parts.append(f"COALESCE(NOT ({f.name} BETWEEN -32768 AND 32767), FALSE)")
-    for _, _, pred in CHECK_RULES:
-        parts.append(f"COALESCE(NOT ({pred}), FALSE)")
+    for t, _, pred in CHECK_RULES:
+        if t in tables:
+            parts.append(f"COALESCE(NOT ({pred}), FALSE)")
     return "(" + "\n    OR ".join(dict.fromkeys(parts)) + ")"
 
 
@@ -601,3 +603,46 @@ SELECT jd.source_file, r.received_at, COUNT(*) AS lines,
 FROM jd JOIN r ON jd.source_file = r.source_file
 GROUP BY jd.source_file, r.received_at
 """
+
+
+def _staging_clean_sql(name: str) -> str:
+    """Cleaned value of one staged column under the SQL loader's rules (check SQL)."""
+    if name in C.STAGING_PLACEHOLDER_COLUMNS and name not in C.YES_NO_COLUMNS:
+        return f"NULLIF({name}, '?') AS {name}"
+    if name in C.YES_NO_COLUMNS:
+        return f"CASE {name} WHEN 'YES' THEN TRUE WHEN 'NO' THEN FALSE END AS {name}"
+    if name == "fraud_reported":
+        return "COALESCE(fraud_reported = 'Y', FALSE) AS fraud_reported"
+    return _lenient_clean_sql(name)
+
+
+_STAGING_CLEAN = ",\n         ".join(_staging_clean_sql(n) for n in C_EXTRACT_NAMES)
+
+LOAD_STAGED_CLAIMS_SQL = f"""
+WITH cl AS (
+  SELECT {_STAGING_CLEAN},
+         CASE WHEN fraud_reported = 'Y' THEN 'Denied' ELSE 'Approved' END AS claim_status
+  FROM staged_claims),
+pairs AS (SELECT COUNT(*) AS k FROM staged_claims WHERE age IS NOT NULL AND insured_zip IS NOT NULL
+          GROUP BY age, insured_zip),
+numbers AS (SELECT COUNT(*) AS k FROM staged_claims WHERE policy_number IS NOT NULL GROUP BY policy_number),
+built_policies AS (
+  SELECT s.* FROM cl s JOIN cl t ON s.age = t.age AND s.insured_zip = t.insured_zip),
+built_claims AS (
+  SELECT s.* FROM cl s JOIN cl t ON s.policy_number = t.policy_number),
+ok AS (
+  SELECT NOT EXISTS (SELECT 1 FROM cl WHERE {_violation_sql(("dim_customers", "dim_vehicles", "fact_incidents"))})
+     AND NOT EXISTS (SELECT 1 FROM built_policies WHERE {_violation_sql(("dim_policies",))})
+     AND NOT EXISTS (SELECT 1 FROM built_claims WHERE {_violation_sql(("fact_claims",))})
+     AND (SELECT COUNT(*) = COUNT(DISTINCT policy_number) AND COUNT(*) = COUNT(policy_number)
+          FROM built_policies)
+     AND NOT EXISTS (SELECT 1 FROM built_policies b JOIN dim_policies d ON b.policy_number = d.policy_number)
+     AS committed),
+n AS (SELECT COUNT(*) AS rows FROM staged_claims)
+SELECT table_name, built_rows, committed FROM (
+  SELECT 'dim_customers' AS table_name, (SELECT rows FROM n) AS built_rows UNION ALL
+  SELECT 'dim_policies', (SELECT COALESCE(SUM(k * k), 0) FROM pairs) UNION ALL
+  SELECT 'dim_vehicles', (SELECT rows FROM n) UNION ALL
+  SELECT 'fact_incidents', (SELECT rows FROM n) UNION ALL
+  SELECT 'fact_claims', (SELECT COALESCE(SUM(k * k), 0) FROM numbers)), ok
+"""
