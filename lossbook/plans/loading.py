@@ -646,3 +646,44 @@ SELECT table_name, built_rows, committed FROM (
   SELECT 'fact_incidents', (SELECT rows FROM n) UNION ALL
   SELECT 'fact_claims', (SELECT COALESCE(SUM(k * k), 0) FROM numbers)), ok
 """
+
+
+TRUNCATE_STAR_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {len(STAR_TABLES[t].fields)} AS column_count, CAST(0 AS BIGINT) AS row_count"
+    for t in LOAD_ORDER)
+
+_KEY_MAXIMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COALESCE(MAX({PRIMARY_KEYS[t]}), 0) AS existing_max, COUNT(*) AS base FROM {t}"
+    for t in LOAD_ORDER)
+
+RECONCILE_STAR_ROW_COUNTS_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (source_file, source_line) * FROM ({X.STAGE_CLAIM_EXTRACT_SQL})),
+{_judged_sql('s')},
+m AS ({_KEY_MAXIMA_SQL}),
+n AS (SELECT COUNT(*) FILTER (WHERE reason IS NULL) AS loaded FROM jd)
+SELECT table_name, base + loaded AS expected_rows, base + loaded AS actual_rows, 'OK' AS status FROM m, n
+"""
+
+BUILD_STAR_FROM_EXTRACT_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (source_file, source_line) * FROM ({X.STAGE_CLAIM_EXTRACT_SQL})),
+{_judged_sql('s')},
+m AS ({_KEY_MAXIMA_SQL}),
+etl AS (SELECT COUNT(*) FILTER (WHERE reason IS NULL) AS k FROM jd),
+pairs AS (SELECT COUNT(*) AS k FROM staged_claims WHERE age IS NOT NULL AND insured_zip IS NOT NULL
+          GROUP BY age, insured_zip),
+numbers AS (SELECT COUNT(*) AS k FROM staged_claims WHERE policy_number IS NOT NULL GROUP BY policy_number),
+staging AS (
+  SELECT 'dim_customers' AS table_name, (SELECT COUNT(*) FROM staged_claims) AS k UNION ALL
+  SELECT 'dim_policies', (SELECT COALESCE(SUM(k * k), 0) FROM pairs) UNION ALL
+  SELECT 'dim_vehicles', (SELECT COUNT(*) FROM staged_claims) UNION ALL
+  SELECT 'fact_incidents', (SELECT COUNT(*) FROM staged_claims) UNION ALL
+  SELECT 'fact_claims', (SELECT COALESCE(SUM(k * k), 0) FROM numbers)),
+r AS (
+  SELECT 'etl' AS profile, m.table_name, etl.k AS rows, m.existing_max FROM m, etl
+  UNION ALL
+  SELECT 'staging', m.table_name, staging.k, m.existing_max FROM m JOIN staging ON m.table_name = staging.table_name)
+SELECT profile, table_name, rows,
+       CASE WHEN rows > 0 THEN existing_max + 1 END AS first_key,
+       CASE WHEN rows > 0 THEN existing_max + rows END AS last_key
+FROM r
+"""
