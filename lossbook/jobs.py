@@ -7,7 +7,8 @@ functions in :mod:`lossbook.plans` directly for other parameters.
 
 Jobs that write (loads, the stored summary, published dashboard data) never
 write into ``folder``: they work on a lake in a fresh folder below the
-shared folder named by ``spark.checkpoint.dir``, seeded from ``folder``.
+shared folder named by ``spark.checkpoint.dir`` whose first version refers to
+``folder``'s star table files (nothing is copied).
 """
 
 from __future__ import annotations
