@@ -126,3 +126,10 @@ def test_running_sum_skips_nulls(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 7)], "k long, v long")
     out = global_running_sum(df, [F.col("k")], "v", "run", partitions=2).orderBy("k").collect()
     assert [r.run for r in out] == [5, 5, 12]
+
+
+def test_ordering_operators_accept_empty_input(spark):
+    from lossbook.operators.ordering import global_running_sum
+    empty = spark.createDataFrame([], "k long, v long")
+    assert global_row_number(empty, [F.col("k")], "n").count() == 0
+    assert global_running_sum(empty, [F.col("k")], "v", "run").count() == 0
