@@ -129,6 +129,10 @@ def claim_reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
     return A.claim_reporting_lag(read_star(spark, folder))
 
 
+def claims_development_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    return A.claims_development_triangle(read_star(spark, folder))
+
+
 # --- dashboard datasets -------------------------------------------------------
 
 def base_measures(spark: SparkSession, folder: str) -> DataFrame:
