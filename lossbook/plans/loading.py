@@ -165,13 +165,17 @@ def _reconcile_or_fail(lake: Lake, expected: Mapping[str, int]) -> None:
 
 
 def run_claim_etl(lake: Lake, extract: DataFrame, reset: bool = False, truncate: bool = False,
-                  load_ts: dt.datetime | None = None) -> list[tuple[str, int]]:
+                  load_ts: dt.datetime | None = None, dedupe: bool = False) -> list[tuple[str, int]]:
     """Judge the whole extract; only if no row is fatal, optionally reset or truncate, then append.
 
-    Every extract row counts, lines ingested twice included.  Returns the
-    load metrics; nothing changes when ``fatal_rows`` is above 0.
+    Every extract row counts, lines ingested twice included, so a delivery
+    with re-ingested copies is refused (the copies share a policy number).
+    ``dedupe`` first keeps each line once, which lets such a delivery load.
+    Returns the load metrics; nothing changes when ``fatal_rows`` is above 0.
     """
     load_ts = load_ts or now_utc()
+    if dedupe:
+        extract = C.dedupe_lines(extract)
     version, _ = lake.state()
     star = lake.star(version)
     staged = C.stage_extract(extract, PROVENANCE)
@@ -201,9 +205,10 @@ def run_claim_etl(lake: Lake, extract: DataFrame, reset: bool = False, truncate:
     return metrics + [(name, int(n_rows)) for name in APPENDED]
 
 
-def load_claim_extract(lake: Lake, extract: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+def load_claim_extract(lake: Lake, extract: DataFrame, load_ts: dt.datetime | None = None,
+                       dedupe: bool = False) -> DataFrame:
     """Validate the extract and append it as one batch, or write nothing; one row per metric."""
-    return _metric_frame(extract.sparkSession, run_claim_etl(lake, extract, load_ts=load_ts))
+    return _metric_frame(extract.sparkSession, run_claim_etl(lake, extract, load_ts=load_ts, dedupe=dedupe))
 
 
 def run_claim_etl_report(lake: Lake, extract: DataFrame, reset: bool = False, truncate: bool = False,
