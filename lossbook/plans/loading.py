@@ -59,7 +59,7 @@ def star_maxima(star: Star) -> dict[str, int]:
     parts = [star.table(t).agg(F.lit(t).alias("t"), F.coalesce(F.max(PRIMARY_KEYS[t]), F.lit(0)).cast("long").alias("m"))
              for t in LOAD_ORDER]
     out = reduce(DataFrame.unionByName, parts)
-    return {r.t: int(r.m) for r in out.collect()}
+    return {r.t: int(r.m) for r in out.collect()}  # five rows
 
 
 def _any(cols: list[Column]) -> Column:
@@ -159,7 +159,7 @@ def _metric_frame(spark: SparkSession, values: list[tuple[str, int]]) -> DataFra
 
 
 def _reconcile_or_fail(lake: Lake, expected: Mapping[str, int]) -> None:
-    report = V.reconcile_row_counts(lake.star(), expected).where(F.col("status") != "OK").collect()
+    report = V.reconcile_row_counts(lake.star(), expected).where(F.col("status") != "OK").collect()  # <= 5 rows
     if report:
         raise RuntimeError(f"row counts do not reconcile after the load: {report}")
 
@@ -179,7 +179,7 @@ def run_claim_etl(lake: Lake, extract: DataFrame, reset: bool = False, truncate:
     version, _ = lake.state()
     star = lake.star(version)
     staged = C.stage_extract(extract, PROVENANCE)
-    quality = {r.metric: int(r.value) for r in C.quality_report(staged).collect()}
+    quality = {r.metric: int(r.value) for r in C.quality_report(staged).collect()}  # seven rows
     judged = materialize(judge_lines(staged, star.policies))
     n_rows, bad_flags, fatal = judged.agg(
         F.count("*"), F.count_if(F.col("_bad_flag")), F.count_if(F.col("reason").isNotNull())).first()
@@ -390,7 +390,8 @@ def load_staged_claims(lake: Lake, staged: DataFrame, load_ts: dt.datetime | Non
     parts = [built.table(t).agg(F.lit(t).alias("table_name"), F.count("*").alias("built_rows"),
                                 F.count_if(V.row_rule_failures(t, built.table(t))).alias("bad_rows"))
              for t in LOAD_ORDER]
-    counts = {r.table_name: (int(r.built_rows), int(r.bad_rows)) for r in reduce(DataFrame.unionByName, parts).collect()}
+    counts = {r.table_name: (int(r.built_rows), int(r.bad_rows))
+              for r in reduce(DataFrame.unionByName, parts).collect()}  # five rows
     repeated = (built.policies.groupBy("policy_number").count().where(F.col("count") > 1).limit(1).count())
     known = (built.policies.select("policy_number")
              .join(star.policies.select("policy_number"), "policy_number", "left_semi").limit(1).count())
