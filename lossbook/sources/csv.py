@@ -38,8 +38,9 @@ def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
     with a distributed row number.  A value spanning several physical lines
     (a quoted newline) counts as one record.
     """
+    # Standard CSV quoting: a quote inside a quoted value is written twice.
     raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST")
-           .option("enforceSchema", False).csv(path)
+           .option("enforceSchema", False).option("quote", '"').option("escape", '"').csv(path)
            .select("*", F.col("_metadata.file_name").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))

@@ -60,3 +60,23 @@ def test_sql_table_functions_match_reports(spark, sf001):
     assert snap == A.kpi_snapshot(star, dt.date(2015, 1, 1), dt.date(2015, 3, 31)).collect()
     empty = spark.sql("SELECT * FROM get_kpi_snapshot(DATE'1990-01-01', DATE'1990-01-31')").first()
     assert tuple(empty) == (0, None, None, None)
+
+
+def test_csv_quoting_and_null_tokens(spark, scratch):
+    # a made-up two-line delivery: quoted comma and quote in the location, null tokens, blank last header
+    header = [{"capital_gains": "capital-gains", "capital_loss": "capital-loss"}.get(c, c) for c in EXTRACT_NAMES]
+    values = {c: "1" for c in EXTRACT_NAMES}
+    values.update({"incident_location": '12 Main St, "Unit 4"', "incident_city": "NA", "auto_make": "None",
+                   "incident_date": "2015-01-05", "policy_bind_date": "2010-01-01 00:00:00"})
+    path = os.path.join(scratch, "one")
+    os.makedirs(path)
+    with open(os.path.join(path, "delivery.csv"), "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(header + [""])
+        w.writerow([values[c] for c in EXTRACT_NAMES] + [""])
+        w.writerow([values[c] for c in EXTRACT_NAMES] + [""])
+    rows = C.stage_extract(read_claims_csv(spark, path)).orderBy("source_line").collect()
+    assert [r.source_line for r in rows] == [2, 3]
+    assert rows[0].incident_location == '12 Main St, "Unit 4"'
+    assert rows[0].incident_city is None and rows[0].auto_make is None
+    assert rows[0].policy_bind_date == dt.date(2010, 1, 1) and rows[0].capital_gains == 1
