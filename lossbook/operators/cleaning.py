@@ -43,6 +43,11 @@ def null_tokens(value: Column) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
+def iso_day(text: Column) -> Column:
+    """The date part of an ISO date or date-time text (time after ``T`` or a space dropped)."""
+    return F.regexp_replace(F.trim(text), "[T ].*$", "")
+
+
 def parse_text(value: Column, dtype: T.DataType) -> Column:
     """Typed value of extract text.  Under ANSI mode a malformed literal fails the job.
 
@@ -52,7 +57,7 @@ def parse_text(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return v
     if isinstance(dtype, T.DateType):
-        return F.to_date(F.substring_index(F.trim(v), " ", 1), "yyyy-MM-dd")
+        return F.to_date(iso_day(v), "yyyy-MM-dd")
     return F.trim(v).cast(dtype)
 
 

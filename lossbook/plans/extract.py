@@ -120,7 +120,7 @@ def _sql_parse(col: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.StringType):
         return v
     if isinstance(dtype, T.DateType):
-        return f"CAST(split_part(trim({v}), ' ', 1) AS DATE)"
+        return f"CAST(regexp_replace(trim({v}), '[T ].*$', '') AS DATE)"
     duck = {"int": "INTEGER", "bigint": "BIGINT"}.get(dtype.simpleString(), dtype.simpleString().upper())
     return f"CAST(trim({v}) AS {duck})"
 

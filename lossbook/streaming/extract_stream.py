@@ -166,7 +166,7 @@ def stream_extract_quality_report(lines: DataFrame, lake: Lake, checkpoint: str)
 
 def incident_month_of(text: Column) -> Column:
     """First day of the incident month of an ISO date text; NULL if it is not one."""
-    day = F.substring_index(F.trim(C.null_tokens(text)), " ", 1)
+    day = C.iso_day(C.null_tokens(text))
     return F.trunc(F.try_to_date(day, "yyyy-MM-dd"), "month")
 
 
@@ -211,8 +211,8 @@ STREAM_EXTRACT_QUALITY_REPORT_SQL = X.CLAIM_EXTRACT_QUALITY_REPORT_SQL
 
 STREAM_MONTHLY_CLAIM_COUNTS_SQL = f"""
 WITH lines AS (SELECT DISTINCT ON (source_file, source_line) * FROM claim_extract),
-d AS (SELECT TRY_STRPTIME(split_part(trim(CASE WHEN incident_date IN ({X._TOKENS}) THEN NULL
-                                              ELSE incident_date END), ' ', 1), '%Y-%m-%d') AS day,
+d AS (SELECT TRY_STRPTIME(regexp_replace(trim(CASE WHEN incident_date IN ({X._TOKENS}) THEN NULL
+                                                  ELSE incident_date END), '[T ].*$', ''), '%Y-%m-%d') AS day,
              incident_state, fraud_reported FROM lines)
 SELECT CAST(date_trunc('month', day) AS DATE) AS claim_month, incident_state, COUNT(*) AS claims,
        COUNT(*) FILTER (WHERE fraud_reported = 'Y') AS fraud_claims

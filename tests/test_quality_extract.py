@@ -64,11 +64,12 @@ def _raw_rows(spark, rows):
 
 
 def test_staging_turns_null_tokens_and_keeps_other_text(spark):
-    raw = _raw_rows(spark, [{"incident_city": "None", "auto_make": "  x ", "policy_bind_date": "2013-12-31 00:00:00"},
+    raw = _raw_rows(spark, [{"incident_city": "None", "auto_make": "  x ", "policy_bind_date": "2013-12-31 00:00:00",
+                             "incident_date": "2015-01-05T10:30:00"},
                             {"incident_city": "", "auto_make": "?", "age": "NA"}])
     rows = C.stage_extract(raw).orderBy("source_line").collect()
     assert rows[0].incident_city is None and rows[0].auto_make == "  x "
-    assert rows[0].policy_bind_date == dt.date(2013, 12, 31)
+    assert rows[0].policy_bind_date == dt.date(2013, 12, 31) and rows[0].incident_date == dt.date(2015, 1, 5)
     assert rows[1].incident_city is None and rows[1].auto_make == "?" and rows[1].age is None
     assert rows[0].total_claim_amount == decimal.Decimal("10.005000")
 
