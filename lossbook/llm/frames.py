@@ -45,3 +45,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
                 first, held = i, 0
             held += size
         yield batch.slice(first)
+
+
+SPACES = r"' \t\n\u000B\f\r'"
+
+
+def words_sql(text: str) -> str:
+    """SQL for the array of words of column ``text``; empty for null and blank texts."""
+    trimmed = f"btrim(coalesce({text}, ''), {SPACES})"
+    return f"if({trimmed} = '', array(), split({trimmed}, '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+'))"

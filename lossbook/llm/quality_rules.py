@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import read_documents, saved
+from lossbook.llm.frames import SPACES, read_documents, saved, words_sql
 
-SPACES = r"' \t\n\u000B\f\r'"
 RUN_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -49,8 +48,7 @@ def _repeated_words(words: str) -> str:
 def measures(docs: DataFrame) -> DataFrame:
     """doc_id, lang, source and the measures of each row's whole text (null: no words)."""
     text = "coalesce(text, '')"
-    words = f"if(btrim({text}, {SPACES}) = '', array(), split(btrim({text}, {SPACES}), '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+'))"
-    of_words = _let(words, "words", "named_struct('n_words', cast(size(words) AS long), "
+    of_words = _let(words_sql("text"), "words", "named_struct('n_words', cast(size(words) AS long), "
                                     "'word_chars', cast(length(array_join(words, '')) AS long), "
                                     f"'n_repeat_words', {_repeated_words('words')})")
     lines = f"filter(split({text}, '\\\\n'), l -> btrim(l, {SPACES}) <> '')"

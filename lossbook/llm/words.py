@@ -95,13 +95,35 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix(out + (ends - starts).astype(np.uint64))
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a * np.uint64(_BASE) + b)
+
+
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each position on, as far as the array reaches."""
     n = len(words) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    h = np.zeros(n, np.uint64)
-    for k in range(width):
-        h = (h + words[k:k + n]) * np.uint64(_BASE)
-        h ^= h >> np.uint64(31)
-    return mix(h)
+    # Runs of 1, 2, 4, ... words are built by joining halves; those in width's binary form are chained.
+    out, at, size, left = None, 0, 1, width
+    while left:
+        if left & 1:
+            part = words[at:at + n]
+            out = part if out is None else _joined(out, part)
+            at += size
+        left >>= 1
+        if left:
+            words = _joined(words[:-size], words[size:])
+            size *= 2
+    return out
+
+
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """np.minimum or np.maximum over every ``width`` neighbouring values."""
+    n, size = len(values) - width + 1, 1
+    if n <= 0:
+        return values[:0]
+    while size * 2 <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:n], values[width - size:width - size + n])
