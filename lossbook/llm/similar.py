@@ -34,6 +34,8 @@ BAND = np.uint64(int(0.3 * 2**64))
 #: Documents searched for very common shingles, and shingles kept from them.
 SAMPLE_DOCS = 2000
 COMMON = 100_000
+#: Times that groups are compared with centres before all remaining pairs are.
+STAR_TURNS = 4
 #: Bits of the filter that tells candidates from other documents; its size is fixed.
 FILTER_BITS = 1 << 25
 
@@ -177,7 +179,7 @@ def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
 
 
 def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each group with the centre of every list it is in, and of each member with its group.
+    """Pairs of each group with the centre of a list it is in, and of each member with its group.
 
     A list holds the groups of similar size that share a prefix shingle; sizes are cut elsewhere each turn.
     """
@@ -186,8 +188,9 @@ def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
     sized = lists.select("shingle", size, "gid", "n").join(label, "gid")
     order = F.struct(F.xxhash64("gid", F.lit(turn)).alias("order"), "gid", "n", "component")
     centres = sized.groupBy("shingle", "size").agg(F.min(order).alias("c"), F.count("*").alias("groups")).where("groups > 1")
+    # A group meets the centre that comes first of all its lists' centres: one pair per group.
     pairs = (sized.join(centres, ["shingle", "size"]).where((F.col("c.component") != F.col("component")) & _close("n", "c.n"))
-                  .select(F.col("c.gid").alias("a"), F.col("gid").alias("b")).distinct())
+                  .groupBy("gid").agg(F.min(F.struct("c.order", "c.gid")).alias("c")).select(F.col("c.gid").alias("a"), F.col("gid").alias("b")))
     inside = members.join(label.withColumnRenamed("component", "own"), "gid").where("component <> own").select(F.col("gid").alias("a"), F.col("doc_id").alias("b"))
     return pairs.union(inside)
 
@@ -198,8 +201,10 @@ def _remaining(members: DataFrame, lists: DataFrame) -> DataFrame:
     labelled = lists.join(spans, "gid")
     mixed = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("shingle")
     left = labelled.join(mixed, "shingle")
-    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "low", "high")))
-    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2"))
+    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high")))
+    # Sets have nothing in common before their first common shingle, so what follows it must suffice.
+    enough = F.expr(f"{100 + PERCENT} * (1 + least(after, after_2)) >= {PERCENT} * (n + n_2)")
+    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2") & enough)
                   .where("least(low, low_2) < greatest(high, high_2)").select("gid", "gid_2").distinct()
                   .union(spans.where("low < high").select("gid", "gid")))
     one = members.select("gid", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
@@ -219,11 +224,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = _prefixes(_candidates(docs, summary, common))
     groups = sets.groupBy("n", "prefix").agg(F.min("doc_id").alias("gid"))
     members = saved(sets.join(groups, ["n", "prefix"]).select("doc_id", "gid"), "similar-members")
-    lists = saved(groups.select("gid", "n", F.explode("prefix").alias("shingle")), "similar-lists")
+    # "after" is how many shingles follow in the whole set's order; those found nowhere else come first.
+    skipped = _slack() + 1 - F.size("prefix")
+    lists = saved(groups.select("gid", "n", skipped.alias("skipped"), F.posexplode("prefix").alias("at", "shingle"))
+                        .select("gid", "n", (F.col("n") - F.col("skipped") - F.col("at") - 1).alias("after"), "shingle"), "similar-lists")
     links = None
-    for turn in (0, 1, 2):
+    for turn in range(STAR_TURNS + 1):
         labelled = saved(_labelled(members, links), "similar-labels")
-        pairs = _stars(labelled, lists, turn) if turn < 2 else _remaining(labelled, lists)
+        pairs = _stars(labelled, lists, turn) if turn < STAR_TURNS else _remaining(labelled, lists)
         found = saved(_linked(pairs, sets), "similar-links")
         links = found if links is None else links.union(found)
     of_set = components(links).select(F.col("node").alias("first"), "component")
