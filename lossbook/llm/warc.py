@@ -195,7 +195,7 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
     Beside each new archive lies an index (``.idx``): one JSON line per record with its offset and length.
     """
     refers = revisits(records).groupBy("archive").agg(F.collect_list(F.struct("page_id", "refers_to")).alias("refers"))
-    work = records.select("archive").distinct().join(refers, "archive", "left").repartition(default_partitions(records.sparkSession), "archive")
+    work = records.select("archive").distinct().join(refers, "archive", "left").repartition(default_partitions(records.sparkSession))
     return saved(work.mapInArrow(_normalise_batches(folder), "archive string, n_records long"), "warc-normalised")
 
 
