@@ -21,12 +21,13 @@ from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
 from lossbook.plans import extract as X
 from lossbook.plans import loading as L
+from lossbook.plans import routines as R
 from lossbook.plans import scoring as M
 from lossbook.session import fresh_work_dir
 from lossbook.streaming import extract_stream as S
 from lossbook.sources.lake import Lake, lake_counts
 from lossbook.schema import STAR_TABLES
-from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star, table_path
+from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star, read_table, table_path
 
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +189,8 @@ def approval_by_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_drill_through(spark: SparkSession, folder: str) -> DataFrame:
-    """The drill-through page for its default selection (Ohio, 250/500, major damage)."""
-    return D.claim_drill_through(read_star(spark, folder), state=D.DRILL_STATE, csl=D.DRILL_CSL,
-                                 severity=D.DRILL_SEVERITY)
+    """The drill-through page before anything is selected: every claim."""
+    return D.claim_drill_through(read_star(spark, folder))
 
 
 def claims_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,18 +342,23 @@ def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine-load the extract into a copy of the star, then reconcile its row counts."""
-    lake = _seeded_lake(spark, folder, "reconcile")
-    before = lake_counts(lake)
-    outcomes = L.quarantine_load_claim_extract(lake, read_claim_extract(spark, folder))
-    loaded = outcomes.where("outcome = 'loaded'").count()
-    return V.reconcile_row_counts(lake.star(), {t: before[t] + loaded for t in before})
+    """Count the star tables against the rows that the lake's log expects of them."""
+    return V.reconcile_row_counts(read_star(spark, folder), lake_counts(_seeded_lake(spark, folder, "reconcile")))
+
+
+def reconcile_extract_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return V.reconcile_deliveries(read_claim_extract(spark, folder), read_table(spark, folder, "delivery_manifest"))
+
+
+def sql_report_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Define the SQL table functions on the folder's tables and call them for every policy state and year."""
+    return R.run_for_states_and_years(spark, read_star(spark, folder))
 
 
 def build_star_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Key ranges and row counts of the star tables built under both loader profiles."""
     return L.build_summary(read_claim_extract(spark, folder), read_staged_claims(spark, folder),
-                           read_star(spark, folder))
+                           read_star(spark, folder), fresh_work_dir(spark, "built-star"))
 
 
 # --- approximate aggregates and scoring -------------------------------------
@@ -380,7 +385,8 @@ def fraud_claim_classifier(spark: SparkSession, folder: str) -> DataFrame:
 # new lake and the stream checkpoint below the shared folder.
 
 def _extract_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_extract_stream(spark, folder, file_glob="claim_extract.parquet")
+    # A glob path, so that the table may be one file or a folder of part files.
+    return S.read_extract_stream(spark, f"{folder.rstrip('/')}/claim_extract.parque[t]", max_files_per_trigger=None)
 
 
 def stream_extract_load(spark: SparkSession, folder: str) -> DataFrame:

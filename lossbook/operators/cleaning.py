@@ -100,17 +100,24 @@ def claim_status_of(fraud: Column) -> Column:
     return F.when(fraud == F.lit(True), F.lit(DENIED)).otherwise(F.lit(APPROVED))
 
 
-def to_cents(value: Column, dtype: T.DecimalType) -> Column:
-    """Round half away from zero to cents; NULL when the value does not fit ``dtype``."""
-    return F.round(value, 2).try_cast(dtype)
+def to_cents(value: Column, dtype: T.DecimalType, strict: bool = False) -> Column:
+    """Round half away from zero to cents.
+
+    A value that does not fit ``dtype`` becomes NULL, which the loaders then reject; ``strict`` fails instead.
+    """
+    cents = F.round(value, 2).try_cast(dtype)
+    if not strict:
+        return cents
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), value.cast("string"))).cast(dtype)
+    return F.when(cents.isNull() & value.isNotNull(), too_large).otherwise(cents)
 
 
 def clean_staged(staged: DataFrame, strict: bool = True) -> DataFrame:
     """Apply the documented loader's cleaning to staged extract rows.
 
     ``?`` becomes NULL in three columns, YES/NO flags become booleans, the
-    fraud flag becomes a boolean (``strict`` fails on any other value), the
-    claim status is derived, and money is rounded to cents.  Nothing is
+    fraud flag becomes a boolean, the claim status is derived, and money is
+    rounded to cents.  ``strict`` fails on any other flag and on money out of range.  Nothing is
     imputed and no row is removed.
     """
     out = staged
@@ -122,8 +129,8 @@ def clean_staged(staged: DataFrame, strict: bool = True) -> DataFrame:
     out = out.withColumns({
         **{c: yes_no(F.col(c)) for c in YES_NO_COLUMNS},
         "fraud_reported": fraud,
-        "policy_annual_premium": to_cents(F.col("policy_annual_premium"), CLEAN_PREMIUM),
-        **{c: to_cents(F.col(c), CLEAN_MONEY) for c in AMOUNT_COLUMNS},
+        "policy_annual_premium": to_cents(F.col("policy_annual_premium"), CLEAN_PREMIUM, strict),
+        **{c: to_cents(F.col(c), CLEAN_MONEY, strict) for c in AMOUNT_COLUMNS},
     })
     return out.withColumn("claim_status", claim_status_of(F.col("fraud_reported")))
 

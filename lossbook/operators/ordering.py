@@ -19,12 +19,10 @@ re-sampling.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lossbook.session import default_partitions, shared_dir
 
@@ -68,28 +66,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
                     .drop(PART, POS, "_before"))
 
 
-def _scan_partition(value_col: str, out_col: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        running = 0
-        for pdf in batches:
-            # A NULL adds nothing to a running sum, as in SQL.
-            cum = pdf[value_col].fillna(0).astype("int64").cumsum() + running
-            if len(cum):
-                running = int(cum.iloc[-1])
-            yield pdf.assign(**{out_col: cum})
-    return scan
-
-
 def global_running_sum(df: DataFrame, order: Sequence[Column], value: str,
                        name: str = "running_sum", partitions: int | None = None) -> DataFrame:
     """Add ``name``, the inclusive running sum of integer column ``value`` in ``order``.
 
-    The scan inside each sorted range partition runs on Arrow batches; the
+    A NULL adds nothing.  The sums run inside each range partition; the
     partition offsets come from a broadcast table with one row per partition.
     """
-    ranged = _ranged(df, order, partitions)
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_in_part", T.LongType(), True)])
-    scanned = _materialize(ranged.mapInPandas(_scan_partition(value, "_in_part"), out_schema))
+    upto = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = _ranged(df, order, partitions).withColumn("_in_part", F.coalesce(F.sum(value).over(upto), F.lit(0)))
+    scanned = _materialize(ranged)
     offsets = _partition_offsets(scanned, F.col(value), "_before")
     return (scanned.join(F.broadcast(offsets), PART)
                    .withColumn(name, (F.col("_before") + F.col("_in_part")).cast("long"))

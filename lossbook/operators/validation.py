@@ -118,6 +118,22 @@ def reconcile_row_counts(star: Star, expected: Mapping[str, int] | DataFrame) ->
                     .otherwise("MISMATCH").alias("status")))
 
 
+def reconcile_deliveries(extract: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines received of each extract file against the sender's manifest, for files in either table.
+
+    A line ingested twice counts once.  A file is unannounced, complete, missing, truncated or in excess.
+    """
+    received = (extract.select("source_file", "source_line").distinct()
+                .groupBy("source_file").agg(F.count("source_line").alias("received_lines")))
+    lines, expected = F.coalesce("received_lines", F.lit(0)), F.col("expected_lines")
+    status = (F.when(~F.coalesce("announced", F.lit(False)), "unannounced").when(lines == expected, "complete")
+              .when(lines == 0, "missing").when(lines < expected, "truncated").otherwise("excess"))
+    announced = manifest.select("source_file", "announced_at", "expected_lines", F.lit(True).alias("announced"))
+    return (received.join(announced, "source_file", "full")
+            .select("source_file", "announced_at", "expected_lines", lines.cast("long").alias("received_lines"),
+                    status.alias("status")))
+
+
 def orphan_claims(star: Star) -> DataFrame:
     """One row: claims whose incident does not exist."""
     refs = star.claims.groupBy("incident_id").agg(F.count("*").alias("_rows"))

@@ -417,12 +417,14 @@ def top_fraud_claims(star: Star, limit: int | None = 20, severity: str | None =
                      csl: str | None = None) -> DataFrame:
     """Highest-value fraud claims, with incident state and severity (NULL if missing)."""
     claims = _sliced_claims(star, severity, csl).where(is_fraud())
-    out = (claims.join(star.incidents.select("incident_id", "incident_state", "incident_severity"),
-                       "incident_id", "left")
-           .orderBy(F.desc("total_claim_amount"), "claim_id")
-           .select("claim_id", "policy_number", "incident_state", "incident_severity",
-                   "total_claim_amount", "claim_status"))
-    return out.limit(limit) if limit is not None else out
+    order = F.desc("total_claim_amount"), F.col("claim_id")
+    if limit is not None:  # an incident is unique, so the join neither adds nor drops claims
+        claims = claims.orderBy(*order).limit(limit)
+    return (claims.join(star.incidents.select("incident_id", "incident_state", "incident_severity"),
+                        "incident_id", "left")
+            .orderBy(*order)
+            .select("claim_id", "policy_number", "incident_state", "incident_severity",
+                    "total_claim_amount", "claim_status"))
 
 
 TOP_FRAUD_CLAIMS_SQL = """
@@ -458,9 +460,6 @@ FROM fact_claims c JOIN fact_incidents i ON c.incident_id = i.incident_id
 GROUP BY i.incident_severity
 """
 
-# Default drill-through selection of the published dashboard page.
-DRILL_STATE, DRILL_CSL, DRILL_SEVERITY = "OH", "250/500", "Major Damage"
-
 
 def claim_drill_through(star: Star, state: str | None = None, csl: str | None = None,
                         severity: str | None = None) -> DataFrame:
@@ -468,13 +467,6 @@ def claim_drill_through(star: Star, state: str | None = None, csl: str | None =
     return A.claim_details(star, state=state, csl=csl, severity=severity)
 
 
-CLAIM_DRILL_THROUGH_SQL = f"""
-SELECT * FROM ({A.CLAIM_DETAILS_SQL}) d
-WHERE d.incident_state = '{DRILL_STATE}' AND d.policy_csl = '{DRILL_CSL}'
-  AND d.incident_severity = '{DRILL_SEVERITY}'
-"""
-
-
 def age_band_labels(edges: Sequence[int]) -> list[str]:
     """Band labels for ascending edges: '<e0', 'e0-(e1-1)', ..., 'eN+'."""
     labels = [f"<{edges[0]}"]

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.plans.loading import materialize
 from lossbook.schema import Star
 
 CATEGORICAL = (
@@ -62,32 +63,28 @@ def claim_features(star: Star) -> DataFrame:
         *[F.col(c) for c in NUMERIC if c not in ("property_damage_code", "police_report_code", "policy_age_days")])
 
 
-MAX_LEVELS = 1000
-
-
 def categorical_levels(train: DataFrame) -> dict[str, int]:
     """Approximate number of distinct values of each categorical feature (one aggregate)."""
     row = train.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in CATEGORICAL]).first()
     return {c: int(row[c]) for c in CATEGORICAL}
 
 
-def fraud_pipeline(max_iter: int = 20, max_depth: int = 4, seed: int = 7,
-                   levels: dict[str, int] | None = None) -> Pipeline:
+def fraud_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7,
+                   levels: dict[str, int] | None = None, subsampling: float = 0.8) -> Pipeline:
     """Index categoricals, assemble features and fit boosted trees.
 
     Trees need at least as many bins as a categorical feature has values, so
-    the bin count follows the measured levels; a feature with more than
-    ``MAX_LEVELS`` values (an identifier in disguise) is left out.
+    the bin count follows the measured levels.  Each tree learns from a random
+    share ``subsampling`` of the rows, which keeps the trees different.
     """
     levels = levels or {c: 32 for c in CATEGORICAL}
-    cats = [c for c in CATEGORICAL if levels.get(c, 0) <= MAX_LEVELS]
-    bins = max(32, int(max((levels[c] for c in cats), default=0) * 1.05) + 2)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in cats] + list(NUMERIC),
-                                outputCol="features", handleInvalid="keep")
+    bins = max(32, int(max(levels.values()) * 1.05) + 2)
+    codes = [f"{c}_idx" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=codes, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=codes + list(NUMERIC), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                        maxBins=bins, seed=seed, subsamplingRate=0.8)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+                        maxBins=bins, seed=seed, subsamplingRate=subsampling)
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def fraud_claim_scores(star: Star, train_before: dt.date = TRAIN_BEFORE,
@@ -101,7 +98,7 @@ def fraud_claim_scores(star: Star, train_before: dt.date = TRAIN_BEFORE,
     numeric_fill = {c: 0 for c in NUMERIC}
     train = features.where(F.col("incident_date") < F.lit(train_before)).where(F.col("label").isNotNull())
     score = features.where(F.col("incident_date").between(F.lit(score_from), F.lit(score_to)))
-    train = train.fillna(numeric_fill)
+    train = materialize(train.fillna(numeric_fill))  # read by the indexer, the level counts and every tree
     model = fraud_pipeline(levels=categorical_levels(train)).fit(train)
     scored = model.transform(score.fillna(numeric_fill))
     return scored.select("claim_id", vector_to_array("probability")[1].alias("fraud_score"))

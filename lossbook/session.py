@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    # Streaming state on local disk instead of the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Let Spark remove the checkpoint files it wrote once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -66,7 +68,3 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitioning: the configured shuffle width."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -36,10 +36,15 @@ EXTRACT_FILE_SCHEMA = T.StructType(
 
 
 def read_extract_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of extract rows from Parquet files landing under ``landing``."""
-    reader = (spark.readStream.schema(EXTRACT_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+                        max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream of extract rows from Parquet files landing under ``landing`` (a path or glob path).
+
+    Files are read oldest first.  With ``max_files_per_trigger`` None, everything that has landed is
+    one batch, whose lines are then judged in delivery order however they are spread over files.
+    """
+    reader = spark.readStream.schema(EXTRACT_FILE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(landing)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import bisect
 
 from pyspark.sql import functions as F
 
 from lossbook import jobs
+from lossbook.plans.loading import materialize
 from lossbook.plans import approx as P
 from lossbook.plans import scoring as M
 from lossbook.sources.tables import read_star
@@ -49,15 +52,16 @@ def test_approx_distinct_policies_within_five_percent(spark, sf001):
         assert abs(r.policies - exact[r.incident_state]) <= 0.05 * exact[r.incident_state]
 
 
-def test_fraud_scores_rank_held_out_claims(spark, sf001):
-    scored = jobs.fraud_claim_classifier(spark, sf001)
-    star = read_star(spark, sf001)
+def test_fraud_scores_rank_held_out_claims(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = materialize(jobs.fraud_claim_classifier(spark, folder))
+    star = read_star(spark, folder)
     rows = scored.collect()
     assert all(0.0 <= r.fraud_score <= 1.0 for r in rows)
     in_2020 = (star.claims.join(star.incidents.select("incident_id", "incident_date"), "incident_id")
                .where(F.year("incident_date") == 2020).count())
     assert len(rows) == in_2020
-    assert M.roc_auc(scored, star.claims) >= 0.6
+    assert M.roc_auc(scored, star.claims) >= 0.65
 
 
 def test_features_exclude_status_keys_and_load_time():

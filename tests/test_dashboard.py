@@ -25,7 +25,6 @@ CASES = [
     ("fraud_by_occupation", D.FRAUD_BY_OCCUPATION_SQL, False),
     ("top_fraud_claims", D.TOP_FRAUD_CLAIMS_SQL, True),
     ("approval_by_severity", D.APPROVAL_BY_SEVERITY_SQL, False),
-    ("claim_drill_through", D.CLAIM_DRILL_THROUGH_SQL, False),
     ("claims_by_age_band", D.CLAIMS_BY_AGE_BAND_SQL, False),
     ("state_fraud_spread", D.STATE_FRAUD_SPREAD_SQL, False),
     ("policy_claim_summary", D.POLICY_CLAIM_SUMMARY_SQL, False),

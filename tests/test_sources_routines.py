@@ -51,8 +51,7 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 def test_sql_table_functions_match_reports(spark, sf001):
     star = read_star(spark, sf001)
-    R.register_star_views(spark, star)
-    R.register_table_functions(spark)
+    R.register_functions(spark, star)
     got = spark.sql("SELECT * FROM get_fraud_rate_by_state('OH')").collect()
     assert got == A.fraud_rate_for_state(star, "OH").collect()
     assert spark.sql("SELECT * FROM get_fraud_rate_by_state('ZZ')").count() == 0
@@ -62,6 +61,19 @@ def test_sql_table_functions_match_reports(spark, sf001):
     assert tuple(empty) == (0, None, None, None)
 
 
+def test_sql_table_functions_run_for_every_state_and_year(spark, sf0001):
+    star = read_star(spark, sf0001)
+    rows = {(r.report, r.argument): r for r in R.run_for_states_and_years(spark, star).collect()}
+    rates = A.fraud_by_policy_state(star).collect()
+    assert len(rows) == len(rates) + 7
+    for want in rates:
+        got = rows["get_fraud_rate_by_state", want.policy_state]
+        assert (got.total_claims, got.fraud_claims, got.fraud_rate_pct) == (want.total_claims, want.fraud_claims, want.fraud_rate_pct)
+    for year in range(2015, 2022):
+        got, want = rows["get_kpi_snapshot", str(year)], A.kpi_snapshot(star, dt.date(year, 1, 1), dt.date(year, 12, 31)).first()
+        assert (got.total_claims, got.avg_claim_amount, got.fraud_rate_pct, got.approval_rate_pct) == tuple(want)
+
+
 def test_csv_quoting_and_null_tokens(spark, scratch):
     # a made-up two-line delivery: quoted comma and quote in the location, null tokens, blank last header
     header = [{"capital_gains": "capital-gains", "capital_loss": "capital-loss"}.get(c, c) for c in EXTRACT_NAMES]

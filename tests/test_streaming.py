@@ -8,9 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lossbook import jobs
 from lossbook.operators import cleaning as C
+from lossbook.schema import STAR_TABLES
 from lossbook.sources.lake import Lake
-from lossbook.sources.tables import read_claim_extract, read_star, table_path
+from lossbook.sources.tables import read_claim_extract, read_star, read_table, table_path
 from lossbook.streaming import extract_stream as S
 
 
@@ -115,3 +117,15 @@ def test_continuous_query_picks_up_files_as_they_land(spark, sf0001, scratch):
     lines = read_claim_extract(spark, sf0001).dropDuplicates(["source_file", "source_line"])
     valid = lines.where(S.incident_month_of(F.col("incident_date")).isNotNull()).count()
     assert first < total == valid
+
+
+def test_registered_streams_read_a_table_of_shuffled_part_files_in_full(spark, sf0001, scratch):
+    """The same extract as one file and as a folder of part files, where later lines may come first."""
+    names = ("stream_extract_load", "stream_extract_quality_report", "stream_monthly_claim_counts")
+    whole = {n: sorted(map(str, getattr(jobs, n)(spark, sf0001).collect())) for n in names}
+    folder = os.path.join(scratch, "tables")
+    for table in STAR_TABLES:
+        read_table(spark, sf0001, table).write.parquet(table_path(folder, table))
+    read_claim_extract(spark, sf0001).orderBy(F.rand(3)).repartition(5).write.parquet(table_path(folder, "claim_extract"))
+    for name in names:
+        assert whole[name] and sorted(map(str, getattr(jobs, name)(spark, folder).collect())) == whole[name], name
