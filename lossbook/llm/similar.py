@@ -170,12 +170,16 @@ def _close(a: str, b: str) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
 
 
-def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """members with the component that the links found so far put each document in."""
-    if links is None:
-        return members.withColumn("component", F.col("doc_id"))
-    found = components(links).withColumnRenamed("node", "doc_id")
-    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the components that ``links`` connect made one.
+
+    Only one link for each pair of components is followed, however many documents it stands for.
+    """
+    label = members.select("doc_id", "component")
+    between = (links.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b")
+                    .where("from <> to").select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct())
+    joined = components(between).toDF("component", "whole")
+    return saved(members.join(joined, "component", "left").select("doc_id", "gid", F.coalesce("whole", "component").alias("component")), "similar-members")
 
 
 def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
@@ -223,18 +227,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     summary = saved(docs.mapInArrow(_summary_batches(common), "doc_id long, n long, low long, high long, open long"), "similar-summary")
     sets = _prefixes(_candidates(docs, summary, common))
     groups = sets.groupBy("n", "prefix").agg(F.min("doc_id").alias("gid"))
-    members = saved(sets.join(groups, ["n", "prefix"]).select("doc_id", "gid"), "similar-members")
+    members = saved(sets.join(groups, ["n", "prefix"]).select("doc_id", "gid", F.col("doc_id").alias("component")), "similar-members")
     # "after" is how many shingles follow in the whole set's order; those found nowhere else come first.
     skipped = _slack() + 1 - F.size("prefix")
     lists = saved(groups.select("gid", "n", skipped.alias("skipped"), F.posexplode("prefix").alias("at", "shingle"))
                         .select("gid", "n", (F.col("n") - F.col("skipped") - F.col("at") - 1).alias("after"), "shingle"), "similar-lists")
-    links = None
     for turn in range(STAR_TURNS + 1):
-        labelled = saved(_labelled(members, links), "similar-labels")
-        pairs = _stars(labelled, lists, turn) if turn < STAR_TURNS else _remaining(labelled, lists)
-        found = saved(_linked(pairs, sets), "similar-links")
-        links = found if links is None else links.union(found)
-    of_set = components(links).select(F.col("node").alias("first"), "component")
+        pairs = _stars(members, lists, turn) if turn < STAR_TURNS else _remaining(members, lists)
+        links = saved(_linked(pairs, sets), "similar-links")
+        if links.take(1):
+            members = _merged(members, links)
+    of_set = members.select(F.col("doc_id").alias("first"), "component")
     same = summary.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("first"))
     return (summary.join(same.join(of_set, "first", "left"), ["n", "low", "high"], "left")
                    .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
