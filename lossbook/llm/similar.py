@@ -189,12 +189,15 @@ def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
     """
     label = members.where("doc_id = gid").select("gid", "component")
     size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + turn / 2).alias("size")
-    sized = lists.select("shingle", size, "gid", "n").join(label, "gid")
-    order = F.struct(F.xxhash64("gid", F.lit(turn)).alias("order"), "gid", "n", "component")
+    # After the first turn few groups are left apart, and each meets several centres.
+    kind = F.pmod("shingle", F.lit(8 if turn else 1)).alias("kind")
+    sized = lists.select("shingle", kind, size, "gid", "n").join(label, "gid")
+    order = F.struct(F.xxhash64("gid", "kind", F.lit(turn)).alias("order"), "gid", "n", "component")
     centres = sized.groupBy("shingle", "size").agg(F.min(order).alias("c"), F.count("*").alias("groups")).where("groups > 1")
-    # A group meets the centre that comes first of all its lists' centres: one pair per group.
+    # Of the centres of a group's lists, the first of each kind is met.
     pairs = (sized.join(centres, ["shingle", "size"]).where((F.col("c.component") != F.col("component")) & _close("n", "c.n"))
-                  .groupBy("gid").agg(F.min(F.struct("c.order", "c.gid")).alias("c")).select(F.col("c.gid").alias("a"), F.col("gid").alias("b")))
+                  .groupBy("gid", "kind").agg(F.min(F.struct("c.order", "c.gid")).alias("c"))
+                  .select(F.col("c.gid").alias("a"), F.col("gid").alias("b")).distinct())
     inside = members.join(label.withColumnRenamed("component", "own"), "gid").where("component <> own").select(F.col("gid").alias("a"), F.col("doc_id").alias("b"))
     return pairs.union(inside)
 
