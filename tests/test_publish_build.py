@@ -24,11 +24,11 @@ def test_published_datasets_round_trip(spark, sf0001, scratch):
         assert rows == len(written)
 
 
-def test_build_summary_counts_match_both_profiles(spark, sf0001):
+def test_build_summary_counts_match_both_profiles(spark, sf0001, scratch):
     extract, staged, star = (read_claim_extract(spark, sf0001), read_staged_claims(spark, sf0001),
                              read_star(spark, sf0001))
     got = {(r.profile, r.table_name): (r.rows, r.first_key, r.last_key)
-           for r in L.build_summary(extract, staged, star).collect()}
+           for r in L.build_summary(extract, staged, star, scratch).collect()}
     maxima = L.star_maxima(star)
     ok = L.judge_distinct_lines(extract, star.policies).where(F.col("reason").isNull()).count()
     for table in ("dim_customers", "fact_claims"):
@@ -40,3 +40,16 @@ def test_build_summary_counts_match_both_profiles(spark, sf0001):
     assert got[("staging", "dim_policies")][0] == pairs.agg(F.sum(F.col("count") * F.col("count"))).first()[0]
     numbers = staged.where("policy_number IS NOT NULL").groupBy("policy_number").count()
     assert got[("staging", "fact_claims")][0] == numbers.agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+
+
+def test_built_tables_hold_the_extract_values(spark, sf0001, scratch):
+    extract, star = read_claim_extract(spark, sf0001), read_star(spark, sf0001)
+    L.build_summary(extract, read_staged_claims(spark, sf0001), star, scratch)
+    read = lambda t: spark.read.parquet(f"{scratch}/etl/{t}.parquet")
+    built = read("fact_claims").join(read("fact_incidents").drop("policy_number"), "incident_id").join(read("dim_policies"), "policy_number").collect()
+    lines = {r.policy_number: r for r in extract.collect()}
+    assert built
+    for row in built:
+        line = lines[str(row.policy_number)]
+        assert (row.incident_city, row.policy_csl) == (line.incident_city, line.policy_csl)
+        assert float(row.total_claim_amount) == round(float(line.total_claim_amount), 2)
