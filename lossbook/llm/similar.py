@@ -11,6 +11,7 @@ of 0.8 or more. The join finds all links that matter to the components, exactly:
 3. Groups that share a prefix shingle are candidates. First each is compared with one
    centre per shingle, which joins families of copies without forming all their pairs;
    then whatever still lies in different components is expanded and compared in full.
+   Before that a small sketch of each set rules out most pairs that only share a passage.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ COMMON = 100_000
 STAR_TURNS = 4
 #: Bits of the filter that tells candidates from other documents; its size is fixed.
 FILTER_BITS = 1 << 25
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 8
+SETS = "doc_id long, shingles array<long>, sketch array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -57,6 +61,22 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether it holds an odd number of the set's shingles.
+
+    Two sketches differ in no more bits than the sets have shingles that only one of them holds.
+    """
+    parts = 64 * SKETCH_WORDS
+    held = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % parts, minlength=parts)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
+def _may_link(n: str, m: str, a: str, b: str) -> Column:
+    """Whether the sketches a and b allow sets of n and m shingles to be similar enough; true without a sketch."""
+    apart = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_WORDS))
+    return F.expr(f"coalesce({100 + PERCENT} * ({apart}) <= {100 - PERCENT} * ({n} + {m}), true)")
+
+
 def _slack(n: str = "n") -> Column:
     """How many shingles of a set of size n may be missing from a partner."""
     return F.expr(f"{n} - ({PERCENT} * {n} + 99) div 100")
@@ -70,8 +90,9 @@ def _in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+        sets = shingle_sets(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                          pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "shingles", "sketch"])
 
 
 def _summary_batches(common: np.ndarray):
@@ -107,7 +128,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     """
     every = max(1, docs.count() // SAMPLE_DOCS)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    rows = (sample.mapInArrow(_set_batches, "doc_id long, shingles array<long>").select(F.explode("shingles").alias("shingle"))
+    rows = (sample.mapInArrow(_set_batches, SETS).select(F.explode("shingles").alias("shingle"))
                   .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).select("shingle").toPandas())
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -134,7 +155,7 @@ def _candidate_batches(shared):
 
 
 def _candidates(docs: DataFrame, summary: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc_id and shingles of one document per set that may have a partner."""
+    """doc_id, shingles and sketch of one document per set that may have a partner."""
     postings = docs.mapInArrow(_posting_batches(common), "doc_id long, shingle long")
     again = (postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
                      .groupBy("doc_id").agg(F.count("*").alias("found")))
@@ -143,16 +164,18 @@ def _candidates(docs: DataFrame, summary: DataFrame, common: np.ndarray) -> Data
                        .where(F.col("open") - F.coalesce("found", F.lit(0)) <= _slack()).select("doc_id"))
     shared = docs.sparkSession.sparkContext.broadcast(_filter_of(possible))  # FILTER_BITS / 8 bytes
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
-    return saved(docs.select("doc_id", "text", bit).mapInArrow(_candidate_batches(shared), "doc_id long, shingles array<long>"), "similar-sets")
+    return saved(docs.select("doc_id", "text", bit).mapInArrow(_candidate_batches(shared), SETS), "similar-sets")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """doc_id, n, prefix and the shingles that other sets hold too, for sets that can have a partner."""
+    """doc_id, n, sketch, prefix and the shingles that other sets hold too, for sets that can have a partner."""
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     known = each.join(counts, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("s"))
     length = _slack() + 1 - (F.col("n") - F.size("s"))
-    return saved(known.where(length > 0).select("doc_id", "n", F.slice("s.shingle", F.lit(1), length.cast("int")).alias("prefix"),
+    # Rows that repeat a doc_id with another text have no sketch of their own.
+    sketches = sets.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"))
+    return saved(known.where(length > 0).join(sketches, "doc_id").select("doc_id", "n", "sketch", F.slice("s.shingle", F.lit(1), length.cast("int")).alias("prefix"),
                                                 F.col("s.shingle").alias("shingles")), "similar-prefixes")
 
 
@@ -202,21 +225,24 @@ def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
     return pairs.union(inside)
 
 
-def _remaining(members: DataFrame, lists: DataFrame) -> DataFrame:
+def _remaining(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of documents in different components whose groups share a prefix shingle or are one."""
-    spans = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = lists.join(spans, "gid")
+    members = members.join(sets.select("doc_id", "n", "sketch"), "doc_id")
+    spans = members.groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"))
+    labelled = lists.drop("n").join(spans, "gid")
     mixed = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("shingle")
     left = labelled.join(mixed, "shingle")
-    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high")))
+    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high", "sketch")))
     # Sets have nothing in common before their first common shingle, so what follows it must suffice.
     enough = F.expr(f"{100 + PERCENT} * (1 + least(after, after_2)) >= {PERCENT} * (n + n_2)")
-    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2") & enough)
-                  .where("least(low, low_2) < greatest(high, high_2)").select("gid", "gid_2").distinct()
-                  .union(spans.where("low < high").select("gid", "gid")))
-    one = members.select("gid", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    two = members.select(F.col("gid").alias("gid_2"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    return groups.join(one, "gid").join(two, "gid_2").where("of_a <> of_b AND (gid < gid_2 OR a < b)").select("a", "b")
+    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2") & enough & _may_link("n", "n_2", "sketch", "sketch_2"))
+                  .where("least(low, low_2) < greatest(high, high_2)").select("gid", "gid_2", "n_2", "sketch_2").distinct()
+                  .union(spans.where("low < high").select("gid", "gid", "n", "sketch")))
+    one = members.select("gid", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("sketch").alias("of_set_a"))
+    two = members.select(F.col("gid").alias("gid_2"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("sketch").alias("of_set_b"))
+    return (groups.join(one, "gid").where(_may_link("n_a", "n_2", "of_set_a", "sketch_2")).join(two, "gid_2").where("of_a <> of_b AND (gid < gid_2 OR a < b)")
+                  .where(_may_link("n_a", "n_b", "of_set_a", "of_set_b")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -236,7 +262,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     lists = saved(groups.select("gid", "n", skipped.alias("skipped"), F.posexplode("prefix").alias("at", "shingle"))
                         .select("gid", "n", (F.col("n") - F.col("skipped") - F.col("at") - 1).alias("after"), "shingle"), "similar-lists")
     for turn in range(STAR_TURNS + 1):
-        pairs = _stars(members, lists, turn) if turn < STAR_TURNS else _remaining(members, lists)
+        pairs = _stars(members, lists, turn) if turn < STAR_TURNS else _remaining(members, lists, sets)
         links = saved(_linked(pairs, sets), "similar-links")
         if links.take(1):
             members = _merged(members, links)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lossbook.llm import components, similar
@@ -41,6 +42,14 @@ def check(spark, texts):
     assert {tuple(r) for r in similar.similar_groups(docs.repartition(5)).collect()} == expected(texts)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        common, one, two = (rng.integers(0, 2**64, n, dtype=np.uint64) for n in (size, size // 2, 7))
+        a, b = (similar.sketch(np.concatenate([common, own])).view(np.uint8) for own in (one, two))
+        assert np.unpackbits(a ^ b).sum() <= len(one) + len(two)
+
+
 def test_families_of_edited_copies(spark):
     """Made-up documents at all distances from one another, with a passage that most of them share."""
     rng = random.Random(11)
