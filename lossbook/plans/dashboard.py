@@ -215,13 +215,16 @@ def _calendar(star: Star) -> DataFrame:
 
     The spine spans first to last incident month with claims; it is bounded
     by the calendar, so its windows run over a few hundred rows at most.
+    Each month also yields the empty months up to the next one with claims.
     """
-    monthly = A._monthly(star)
-    bounds = monthly.agg(F.min("claim_month").alias("_lo"), F.max("claim_month").alias("_hi"))
-    spine = bounds.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("claim_month"))
-    return (spine.join(monthly, "claim_month", "left")
-            .withColumn("claim_count", F.coalesce("claim_count", F.lit(0)).cast("long")))
+    following = F.lead("claim_month").over(Window.orderBy("claim_month"))
+    monthly = (A._monthly(star).where(F.col("claim_month").isNotNull())
+               .withColumn("_last", F.coalesce(F.add_months(following, -1), "claim_month")))
+    months = monthly.select("claim_count", "fraud_claims", F.posexplode(
+        F.sequence("claim_month", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "claim_month"))
+    return months.select("claim_month",
+                         F.when(F.col("_gap") == 0, F.col("claim_count")).otherwise(0).cast("long").alias("claim_count"),
+                         F.when(F.col("_gap") == 0, F.col("fraud_claims")).alias("fraud_claims"))
 
 
 def calendar_month_trend(star: Star, months: int = 3) -> DataFrame:
@@ -488,9 +491,10 @@ def claims_by_age_band(star: Star, edges: Sequence[int] = (25, 35, 45, 55)) -> D
               .join(star.customers.select("customer_id", "age"), "customer_id"))
     bands = joined.groupBy(band.alias("age_band")).agg(
         F.count("*").alias("claim_count"), money_sum("total_claim_amount").alias("total_claim_amount"))
-    total = bands.agg(F.sum("claim_count").alias("_all"))
+    # The window runs over one row per band.
+    bands = bands.withColumn("_all", F.sum("claim_count").over(Window.partitionBy()))
     order = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("age_band"))
-    return (bands.where(F.col("age_band").isNotNull()).crossJoin(F.broadcast(total))
+    return (bands.where(F.col("age_band").isNotNull())
             .select("age_band", "claim_count", "total_claim_amount",
                     pct2(F.col("claim_count"), F.col("_all")).alias("share_pct"))
             .orderBy(order))
