@@ -37,7 +37,8 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
               .withColumn(PART, F.spark_partition_id()))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for plans that read it more than once."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -57,7 +58,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     numbers in an unspecified order among themselves.
     """
     ranged = _ranged(df, order, partitions)
-    numbered = _materialize(ranged.withColumn(
+    numbered = materialize(ranged.withColumn(
         POS, F.monotonically_increasing_id() - F.shiftleft(F.col(PART).cast("long"), 33)))
     offsets = _partition_offsets(numbered, F.lit(1), "_before")
     off = offset if isinstance(offset, Column) else F.lit(offset)
@@ -75,7 +76,7 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], value: str,
     """
     upto = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = _ranged(df, order, partitions).withColumn("_in_part", F.coalesce(F.sum(value).over(upto), F.lit(0)))
-    scanned = _materialize(ranged)
+    scanned = materialize(ranged)
     offsets = _partition_offsets(scanned, F.col(value), "_before")
     return (scanned.join(F.broadcast(offsets), PART)
                    .withColumn(name, (F.col("_before") + F.col("_in_part")).cast("long"))
