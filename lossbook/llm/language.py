@@ -13,10 +13,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.frames import read_documents, saved, slices
@@ -28,8 +29,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: Probability of a letter no model has seen.
 FLOOR = 1e-6
-#: n-grams kept per language, the most frequent first; bounds the model that every task holds.
-MAX_NGRAMS = 150_000
+#: Bits of a hash that say where a table keeps a count; bounds the model that every task holds.
+SLOT_BITS = 20
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 #: Hashed spans of an n-gram, as (first, last) character: itself, its suffixes, and the context of each.
 SPANS = {"g4": (0, 4), "c4": (0, 3), "g3": (1, 4), "c3": (1, 3), "g2": (2, 4), "c2": (2, 3), "g1": (3, 4)}
@@ -94,90 +95,80 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return rows.groupBy("lang", *SPANS).agg(F.sum("n").alias("n"))
 
 
-class Counts:
-    """Sums by hash, in sorted arrays."""
+def model_tables(grams: DataFrame) -> DataFrame:
+    """lang, table, slot and value: all that the models of ``grams`` (from count_ngrams) look up.
 
-    def __init__(self, keys: np.ndarray, weights: np.ndarray):
-        self.keys, inverse = np.unique(keys, return_inverse=True)
-        self.values = np.bincount(inverse, weights, len(self.keys)).astype(np.float32)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.float32)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], np.float32(0))
+    For each order, g holds what an n-gram counts, c what its context counts, and k how many different
+    characters follow that context. The highest order counts occurrences; below it, an n-gram counts the
+    different characters before it. Every n-gram is in the sums: a slot is the first SLOT_BITS bits of
+    a hash, and the few n-grams that share one are added up, so that a table never outgrows its slots.
+    """
+    names = list(SPANS)
+    level, parts = grams.select("lang", *names, "n"), []
+    for order in range(ORDER, 1, -1):
+        g, c = f"g{order}", f"c{order}"
+        below = level.select("lang", *names[names.index(g):]).distinct().withColumn("n", F.lit(1).cast("long"))
+        parts += [(level, g, g), (level, c, c), (below, f"k{order}", c)]
+        level = below
+    parts.append((level, "g1", "g1"))
+    tables = [rows.groupBy("lang", F.lit(name).alias("table"), F.shiftrightunsigned(key, 64 - SLOT_BITS).alias("slot")).agg(F.sum("n").alias("value"))
+              for rows, name, key in parts]
+    return reduce(DataFrame.unionAll, tables)
 
 
 class LanguageModel:
-    """Interpolated Kneser-Ney probabilities from n-gram counts of one language."""
-
-    def __init__(self, grams: dict[str, np.ndarray], n: np.ndarray):
-        self.levels = []
-        for order in range(ORDER, 1, -1):
-            gram, context = grams[f"g{order}"], grams[f"c{order}"]
-            # The highest order uses counts; below it, the number of different characters before an n-gram.
-            _, kinds = np.unique(gram, return_index=True)
-            self.levels.append((order, Counts(gram, n), Counts(context, n), Counts(context[kinds], np.ones(len(kinds)))))
-            _, longer = np.unique(gram, return_index=True)
-            grams, n = {k: v[longer] for k, v in grams.items()}, np.ones(len(longer))
-        self.single = Counts(grams["g1"], n)
-        self.total = max(1.0, float(len(n)))
+    """Interpolated Kneser-Ney probabilities of one language, from sorted arrays of slots and their values."""
+
+    def __init__(self, tables: dict[str, tuple[np.ndarray, np.ndarray]]):
+        self.tables = tables
+        self.total = float(tables["g1"][1].sum(dtype=np.float64))
+
+    def _get(self, table: str, hashes: np.ndarray) -> np.ndarray:
+        slots, values = self.tables[table]
+        wanted = (hashes >> np.uint64(64 - SLOT_BITS)).astype(slots.dtype)
+        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
+        return np.where(slots[at] == wanted, values[at], np.float32(0))
 
     def probability(self, grams: dict[str, np.ndarray]) -> np.ndarray:
         """Probability of the last character of each n-gram after those before it."""
-        p = (1 - FLOOR) * self.single.get(grams["g1"]) / self.total + FLOOR
-        for order, count, context, kinds in reversed(self.levels):
-            seen = context.get(grams[f"c{order}"])
+        p = (1 - FLOOR) * self._get("g1", grams["g1"]) / self.total + FLOOR
+        for order in range(2, ORDER + 1):
+            context = grams[f"c{order}"]
+            seen = self._get(f"c{order}", context)
             some = np.maximum(seen, 1)
-            own = np.maximum(count.get(grams[f"g{order}"]) - DISCOUNT, 0) / some
-            p = np.where(seen > 0, own + DISCOUNT * kinds.get(grams[f"c{order}"]) / some * p, p)
+            own = np.maximum(self._get(f"g{order}", grams[f"g{order}"]) - DISCOUNT, 0) / some
+            p = np.where(seen > 0, own + DISCOUNT * self._get(f"k{order}", context) / some * p, p)
         return p
 
 
 @dataclass
 class Identifier:
-    """The models of all languages and, for n-grams that any of them has seen, their costs side by side."""
+    """The models of all languages."""
 
     langs: list[str]
     models: list[LanguageModel]
-    keys: np.ndarray
-    costs: np.ndarray
-
-    @classmethod
-    def of(cls, langs: list[str], grams: list[dict[str, np.ndarray]], counts: list[np.ndarray]) -> Identifier:
-        models = [LanguageModel(g, n) for g, n in zip(grams, counts)]
-        merged = {s: np.concatenate([g[s] for g in grams]) for s in SPANS}
-        keys, first = np.unique(merged["g4"], return_index=True)
-        known = {s: v[first] for s, v in merged.items()}
-        return cls(langs, models, keys, np.column_stack([-np.log(m.probability(known)) for m in models]).astype(np.float32))
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text under each language, and the letters of each text."""
         codes, row, count = letters(texts)
         columns, row = ngrams(codes, row)
-        at = np.minimum(np.searchsorted(self.keys, columns["g4"]), len(self.keys) - 1)
-        costs = self.costs[at]
-        new = np.flatnonzero(self.keys[at] != columns["g4"])
-        if len(new):
-            grams = {s: v[new] for s, v in columns.items()}
-            costs[new] = np.column_stack([-np.log(m.probability(grams)) for m in self.models])
+        _, first, where = np.unique(columns["g4"], return_index=True, return_inverse=True)
+        different = {s: v[first] for s, v in columns.items()}
         size = np.maximum(np.bincount(row, minlength=len(texts)), 1)
-        return np.column_stack([np.bincount(row, costs[:, k], len(texts)) / size for k in range(len(self.langs))]), count
+        costs = [-np.log(m.probability(different)) for m in self.models]
+        return np.column_stack([np.bincount(row, c[where], len(texts)) / size for c in costs]), count
 
 
-def learn(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> Identifier | None:
+def learn(docs: DataFrame) -> Identifier | None:
     """Count all n-grams of ``docs`` (lang, text) and build the models; None without any labelled text."""
-    grams = saved(count_ngrams(docs), "language-ngrams")
-    # The count from which a language's n-grams fit the bound, found on its few different counts.
-    sizes = grams.groupBy("lang", "n").agg(F.count("*").alias("kinds"))
-    upto = F.sum("kinds").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    least = sizes.withColumn("upto", upto).where(F.col("upto") <= max_ngrams).groupBy("lang").agg(F.min("n").alias("least"))
-    table = grams.join(least, "lang").where("n >= least").drop("least").toPandas()
-    if table.empty:
+    # At most 10 tables of 2 ** SLOT_BITS rows per language.
+    found = model_tables(saved(count_ngrams(docs), "language-ngrams")).toPandas()
+    if found.empty:
         return None
-    langs = sorted(table["lang"].unique())
-    parts = [table[table["lang"] == lang].sort_values("g4") for lang in langs]
-    return Identifier.of(langs, [{s: p[s].to_numpy().view(np.uint64) for s in SPANS} for p in parts], [p["n"].to_numpy(float) for p in parts])
+    models: dict[str, dict[str, tuple[np.ndarray, np.ndarray]]] = {}
+    for (lang, table), rows in found.sort_values("slot").groupby(["lang", "table"]):
+        models.setdefault(lang, {})[table] = rows["slot"].to_numpy(np.int32), rows["value"].to_numpy(np.float32)
+    return Identifier(sorted(models), [LanguageModel(models[lang]) for lang in sorted(models)])
 
 
 def _entropy_batches(shared):
@@ -202,7 +193,7 @@ def identify(docs: DataFrame, learned: Column) -> DataFrame:
     identifier = learn(docs.where("learned"))
     if identifier is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)  # bounded by MAX_NGRAMS per language
+    shared = docs.sparkSession.sparkContext.broadcast(identifier)  # 10 tables of at most 2 ** SLOT_BITS slots per language
     teaching = F.when(F.col("learned"), F.col("lang")).alias("lang")
     costs = saved(docs.select("doc_id", "text", teaching).mapInArrow(
         _entropy_batches(shared), "doc_id long, lang string, nats array<double>, n_letters long"), "language-costs")

@@ -33,11 +33,10 @@ def test_language_of_held_out_documents(spark, sf001):
     assert len(rows) > 200 and np.mean([r.lang_pred == r.lang for r in rows]) > 0.97
 
 
-def test_probabilities_sum_to_one():
-    codes, row, _ = language.letters(["the cat sat on the mat", "a cat and a hat"])
-    grams, _ = language.ngrams(codes, row)
-    _, first, n = np.unique(grams["g4"], return_index=True, return_counts=True)
-    model = language.LanguageModel({k: v[first] for k, v in grams.items()}, n.astype(float))
+def test_probabilities_sum_to_one(spark):
+    texts = ["the cat sat on the mat", "a cat and a hat"]
+    codes, _, _ = language.letters(texts)
+    model = language.learn(spark.createDataFrame([("en", t) for t in texts], "lang string, text string")).models[0]
     alphabet = sorted(set(codes.tolist()))
     for context in ("the", " ca", "zzz"):
         after, where, _ = [np.array([ord(c) for x in alphabet for c in context + chr(x)], np.uint32), np.repeat(np.arange(len(alphabet)), 4), 0]
