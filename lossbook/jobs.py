@@ -21,9 +21,12 @@ from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
 from lossbook.plans import extract as X
 from lossbook.plans import loading as L
+from lossbook.plans import reserving as U
 from lossbook.plans import routines as R
 from lossbook.plans import scoring as M
+from lossbook.plans import segments as G
 from lossbook.session import fresh_work_dir
+from lossbook.streaming import claim_stream as K
 from lossbook.streaming import extract_stream as S
 from lossbook.sources.lake import Lake, lake_counts
 from lossbook.schema import STAR_TABLES
@@ -134,6 +137,14 @@ def claims_development_triangle(spark: SparkSession, folder: str) -> DataFrame:
     return A.claims_development_triangle(read_star(spark, folder))
 
 
+def estimate_ultimate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return U.estimate_ultimate_claims(read_star(spark, folder))
+
+
+def fraud_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return G.fraud_segments(read_star(spark, folder))
+
+
 # --- dashboard datasets -------------------------------------------------------
 
 def base_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,3 +413,9 @@ def stream_extract_quality_report(spark: SparkSession, folder: str) -> DataFrame
 def stream_monthly_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.create(spark, fresh_work_dir(spark, "stream-monthly"))
     return S.stream_monthly_claim_counts(_extract_stream(spark, folder), lake, f"{lake.root}/_stream_checkpoint")
+
+
+def stream_claim_status_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    claims = K.read_claim_stream(spark, f"{folder.rstrip('/')}/fact_claims.parque[t]", read_table(spark, folder, "fact_claims").schema)
+    work = fresh_work_dir(spark, "stream-status")
+    return K.stream_claim_status_refresh(claims, f"{work}/claims", f"{work}/checkpoint")
