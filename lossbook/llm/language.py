@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -141,22 +140,39 @@ class LanguageModel:
         return p
 
 
-@dataclass
 class Identifier:
-    """The models of all languages."""
+    """The models of all languages, and what the n-grams met so far cost under each."""
 
-    langs: list[str]
-    models: list[LanguageModel]
+    def __init__(self, langs: list[str], models: list[LanguageModel], limit: int = 1_000_000):
+        self.langs, self.models, self.limit = langs, models, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.costs = np.empty(0, np.uint64), np.empty((0, len(self.models)), np.float32)
+
+    def _learn_costs(self, grams: dict[str, np.ndarray]) -> None:
+        keys, first = np.unique(grams["g4"], return_index=True)
+        different = {s: v[first] for s, v in grams.items()}
+        costs = np.column_stack([-np.log(m.probability(different)) for m in self.models]).astype(np.float32)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys)
+        self.keys, self.costs = keys[order], np.concatenate([self.costs, costs])[order]
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text under each language, and the letters of each text."""
         codes, row, count = letters(texts)
         columns, row = ngrams(codes, row)
-        _, first, where = np.unique(columns["g4"], return_index=True, return_inverse=True)
-        different = {s: v[first] for s, v in columns.items()}
+        if len(self.keys) > self.limit:  # bounds a worker's memory
+            self._clear()
+        wanted = columns["g4"]
+        at = np.searchsorted(self.keys, wanted)
+        new = np.append(self.keys, np.uint64(0))[at] != wanted
+        new |= at == len(self.keys)
+        if new.any():
+            self._learn_costs({s: v[new] for s, v in columns.items()})
+            at = np.searchsorted(self.keys, wanted)
         size = np.maximum(np.bincount(row, minlength=len(texts)), 1)
-        costs = [-np.log(m.probability(different)) for m in self.models]
-        return np.column_stack([np.bincount(row, c[where], len(texts)) / size for c in costs]), count
+        return np.column_stack([np.bincount(row, self.costs[at, k], len(texts)) / size for k in range(len(self.langs))]), count
 
 
 def learn(docs: DataFrame) -> Identifier | None:
