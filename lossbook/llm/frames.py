@@ -47,7 +47,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         yield batch.slice(first)
 
 
-SPACES = r"' \t\n\u000B\f\r'"
+#: White space as an SQL string; SQL strings have no escape \f for the form feed.
+SPACES = r"' \t\n\u000B\u000C\r'"
 
 
 def words_sql(text: str) -> str:

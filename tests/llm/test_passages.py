@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -54,3 +55,12 @@ def test_small_documents_table(spark, sf0001):
 
 def test_empty_table(spark):
     assert passages.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_kept_words_at_both_ends(spark, tmp_path):
+    """Made-up texts that begin and end with the letter f or a form feed, also where a passage was cut out."""
+    shared = " ".join(f"w{i}" for i in range(60))
+    texts = {0: shared, 1: "for what it is made of", 2: f"\x0cfirst half\x0c{shared}", 3: f"f {shared} f", 4: "\x0c"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.kept_sha256 for r in passages.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256(" ".join(words).encode()).hexdigest() for i, words in expected(texts).items()}
