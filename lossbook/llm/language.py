@@ -1,9 +1,11 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language has a model of the next character given the last three. Its
-parameters are looked up in sorted arrays of n-gram hashes. A text gets the language
-whose model needs the fewest nats per character. How sure that is, and which texts
-fit no language, is calibrated on all learned documents.
+parameters are looked up in sorted arrays of n-gram hashes. Models that outgrow a
+worker's memory are divided by context: each part gives the cost of its own n-grams, and
+a text's costs are added up over the parts. A text gets the language whose model needs
+the fewest nats per character. How sure that is, and which texts fit no language, is
+calibrated on all learned documents.
 
 Texts are read in lower case, with every run of other characters than letters as one space.
 """
@@ -28,8 +30,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: Probability of a letter no model has seen.
 FLOOR = 1e-6
-#: Bits of a hash that say where a table keeps a count; bounds the model that every task holds.
-SLOT_BITS = 20
+#: Table rows that a task holds at once, at 12 bytes each; more n-grams make more parts.
+PART_ROWS = 8_000_000
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 #: Hashed spans of an n-gram, as (first, last) character: itself, its suffixes, and the context of each.
 SPANS = {"g4": (0, 4), "c4": (0, 3), "g3": (1, 4), "c3": (1, 3), "g2": (2, 4), "c2": (2, 3), "g1": (3, 4)}
@@ -95,12 +97,12 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 
 def model_tables(grams: DataFrame) -> DataFrame:
-    """lang, table, slot and value: all that the models of ``grams`` (from count_ngrams) look up.
+    """lang, table, hash, value and context: all that the models of ``grams`` (from count_ngrams) look up.
 
     For each order, g holds what an n-gram counts, c what its context counts, and k how many different
     characters follow that context. The highest order counts occurrences; below it, an n-gram counts the
-    different characters before it. Every n-gram is in the sums: a slot is the first SLOT_BITS bits of
-    a hash, and the few n-grams that share one are added up, so that a table never outgrows its slots.
+    different characters before it. ``context`` is the hash of the two characters before the last one,
+    by which the tables can be divided; it is null for the shorter n-grams, which every part needs.
     """
     names = list(SPANS)
     level, parts = grams.select("lang", *names, "n"), []
@@ -110,23 +112,26 @@ def model_tables(grams: DataFrame) -> DataFrame:
         parts += [(level, g, g), (level, c, c), (below, f"k{order}", c)]
         level = below
     parts.append((level, "g1", "g1"))
-    tables = [rows.groupBy("lang", F.lit(name).alias("table"), F.shiftrightunsigned(key, 64 - SLOT_BITS).alias("slot")).agg(F.sum("n").alias("value"))
-              for rows, name, key in parts]
+    tables = []
+    for rows, name, key in parts:
+        context = F.col("c3") if key in ("g4", "c4", "g3", "c3") else F.lit(None).cast("long")
+        tables.append(rows.groupBy("lang", F.lit(name).alias("table"), F.col(key).alias("hash"), context.alias("context")).agg(F.sum("n").alias("value")))
     return reduce(DataFrame.unionAll, tables)
 
 
 class LanguageModel:
-    """Interpolated Kneser-Ney probabilities of one language, from sorted arrays of slots and their values."""
+    """Interpolated Kneser-Ney probabilities of one language, from sorted arrays of hashes and their values."""
 
     def __init__(self, tables: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.tables = tables
         self.total = float(tables["g1"][1].sum(dtype=np.float64))
 
     def _get(self, table: str, hashes: np.ndarray) -> np.ndarray:
-        slots, values = self.tables[table]
-        wanted = (hashes >> np.uint64(64 - SLOT_BITS)).astype(slots.dtype)
-        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
-        return np.where(slots[at] == wanted, values[at], np.float32(0))
+        if table not in self.tables:  # this part has no such n-gram of the language
+            return np.zeros(len(hashes), np.float32)
+        keys, values = self.tables[table]
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return np.where(keys[at] == hashes, values[at], np.float32(0))
 
     def probability(self, grams: dict[str, np.ndarray]) -> np.ndarray:
         """Probability of the last character of each n-gram after those before it."""
@@ -141,10 +146,10 @@ class LanguageModel:
 
 
 class Identifier:
-    """The models of all languages, and what the n-grams met so far cost under each."""
+    """One part of the models of all languages, and what the n-grams met so far cost under each."""
 
-    def __init__(self, langs: list[str], models: list[LanguageModel], limit: int = 1_000_000):
-        self.langs, self.models, self.limit = langs, models, limit
+    def __init__(self, langs: list[str], models: list[LanguageModel], part: int = 0, parts: int = 1, limit: int = 1_000_000):
+        self.langs, self.models, self.part, self.parts, self.limit = langs, models, part, parts, limit
         self._clear()
 
     def _clear(self) -> None:
@@ -159,9 +164,16 @@ class Identifier:
         self.keys, self.costs = keys[order], np.concatenate([self.costs, costs])[order]
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character of each text under each language, and the letters of each text."""
+        """Nats per character of each text under each language, and the letters of each text.
+
+        Only the n-grams of this part add to the nats; the sum over all parts is the text's entropy.
+        """
         codes, row, count = letters(texts)
         columns, row = ngrams(codes, row)
+        size = np.maximum(np.bincount(row, minlength=len(texts)), 1)
+        if self.parts > 1:
+            mine = columns["c3"].view(np.int64) % self.parts == self.part
+            columns, row = {s: v[mine] for s, v in columns.items()}, row[mine]
         if len(self.keys) > self.limit:  # bounds a worker's memory
             self._clear()
         wanted = columns["g4"]
@@ -171,20 +183,27 @@ class Identifier:
         if new.any():
             self._learn_costs({s: v[new] for s, v in columns.items()})
             at = np.searchsorted(self.keys, wanted)
-        size = np.maximum(np.bincount(row, minlength=len(texts)), 1)
         return np.column_stack([np.bincount(row, self.costs[at, k], len(texts)) / size for k in range(len(self.langs))]), count
 
 
-def learn(docs: DataFrame) -> Identifier | None:
-    """Count all n-grams of ``docs`` (lang, text) and build the models; None without any labelled text."""
-    # At most 10 tables of 2 ** SLOT_BITS rows per language.
-    found = model_tables(saved(count_ngrams(docs), "language-ngrams")).toPandas()
-    if found.empty:
-        return None
+def load(tables: DataFrame, part: int = 0, parts: int = 1) -> Identifier | None:
+    """The models of ``tables`` (from model_tables), or one of several parts; None if they are empty."""
+    mine = tables.where(F.col("context").isNull() | (F.pmod("context", F.lit(parts)) == part))
+    found = mine.select(F.concat_ws("/", "table", "lang").alias("name"), "hash", F.col("value").cast("float").alias("value")).toArrow()
+    names = found.column("name").combine_chunks().dictionary_encode()
+    which, hashes, values = names.indices.to_numpy(), found.column("hash").to_numpy().view(np.uint64), found.column("value").to_numpy()
+    order = np.lexsort((hashes, which))
+    ends = np.cumsum(np.bincount(which, minlength=len(names.dictionary)))
     models: dict[str, dict[str, tuple[np.ndarray, np.ndarray]]] = {}
-    for (lang, table), rows in found.sort_values("slot").groupby(["lang", "table"]):
-        models.setdefault(lang, {})[table] = rows["slot"].to_numpy(np.int32), rows["value"].to_numpy(np.float32)
-    return Identifier(sorted(models), [LanguageModel(models[lang]) for lang in sorted(models)])
+    for name, rows in zip(names.dictionary.to_pylist(), np.split(order, ends[:-1])):
+        table, lang = name.split("/", 1)
+        models.setdefault(lang, {})[table] = hashes[rows], values[rows]
+    return Identifier(sorted(models), [LanguageModel(models[lang]) for lang in sorted(models)], part, parts) if models else None
+
+
+def learn(docs: DataFrame) -> Identifier | None:
+    """Count all n-grams of ``docs`` (lang, text) and build the models in one part; None without any labelled text."""
+    return load(model_tables(saved(count_ngrams(docs), "language-ngrams")))
 
 
 def _entropy_batches(shared):
@@ -192,28 +211,47 @@ def _entropy_batches(shared):
         identifier = shared.value
         for batch in slices(batches, limit=2 << 20):
             found, count = identifier.entropies(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(list(found), pa.list_(pa.float64())), pa.array(count)],
-                                             names=["doc_id", "lang", "nats", "n_letters"])
+            kept = batch.drop_columns(["text"])
+            yield kept.append_column("nats", pa.array(list(found), pa.list_(pa.float64()))).append_column("n_letters", pa.array(count))
     return run
 
 
-def identify(docs: DataFrame, learned: Column) -> DataFrame:
+def _costs(docs: DataFrame, tables: DataFrame, part_rows: int) -> tuple[list[str], DataFrame | None]:
+    """The languages of ``tables``, and for each of ``docs`` (doc_id, text, lang) its nats under each and its letters."""
+    parts = max(1, -(-tables.count() // part_rows))
+    if parts > 1:  # the sums over the parts need a number for each row that stays the same
+        docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "language-texts")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text") + ", nats array<double>, n_letters long"
+    found = []
+    for part in range(parts):
+        identifier = load(tables, part, parts)
+        if identifier is None:
+            return [], None
+        shared = docs.sparkSession.sparkContext.broadcast(identifier)  # about part_rows table rows
+        found.append(saved(docs.mapInArrow(_entropy_batches(shared), schema), "language-costs"))
+        shared.destroy()
+    if parts == 1:
+        return identifier.langs, found[0]
+    nats = F.array(*(F.sum(F.get("nats", F.lit(i))) for i in range(len(identifier.langs)))).alias("nats")
+    return identifier.langs, reduce(DataFrame.unionAll, found).groupBy("_row", "doc_id", "lang", "n_letters").agg(nats)
+
+
+def identify(docs: DataFrame, learned: Column, part_rows: int = PART_ROWS) -> DataFrame:
     """Learn from the rows where ``learned`` holds and predict every row's language.
 
     ``docs`` has doc_id, text and lang. Returns doc_id, lang_pred, score (0 to 1: the calibrated
     chance of that language) and accepted, which is false where the text costs more than 99.9 % of
     that language's own learned texts. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if no row has a language to learn from.
+    and so is every text if no row has a language to learn from. ``part_rows`` bounds the
+    memory of a task, not what the models learn.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", F.coalesce(learned, F.lit(False)).alias("learned"))
-    identifier = learn(docs.where("learned"))
-    if identifier is None:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)  # 10 tables of at most 2 ** SLOT_BITS slots per language
+    tables = saved(model_tables(saved(count_ngrams(docs.where("learned")), "language-ngrams")), "language-tables")
     teaching = F.when(F.col("learned"), F.col("lang")).alias("lang")
-    costs = saved(docs.select("doc_id", "text", teaching).mapInArrow(
-        _entropy_batches(shared), "doc_id long, lang string, nats array<double>, n_letters long"), "language-costs")
-    langs = F.array(*map(F.lit, identifier.langs))
+    names, costs = _costs(docs.select("doc_id", "text", teaching), tables, part_rows)
+    if costs is None:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    langs = F.array(*map(F.lit, names))
     best = costs.withColumn("lang_pred", F.when(F.col("n_letters") > 0, F.get(langs, F.array_position("nats", F.array_min("nats")).cast("int") - 1)))
     known = best.where("lang IS NOT NULL AND n_letters > 0")
 

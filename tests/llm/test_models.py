@@ -44,6 +44,27 @@ def test_probabilities_sum_to_one(spark):
         assert model.probability(spans).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_models_grow_with_the_ngrams(spark):
+    """Made-up letter strings with more different n-grams than 2 ** 20: unseen ones stay unseen, all probabilities below 1."""
+    rng = np.random.default_rng(7)
+    alphabet = np.array([chr(c) for c in range(0x4E00, 0x4E00 + 3000)])
+    learned, other = ["".join(rng.choice(alphabet, 200_000)) for _ in range(8)], "".join(rng.choice(alphabet, 20_000))
+    model = language.learn(spark.createDataFrame([("zh", t) for t in learned], "lang string, text string")).models[0]
+    codes, row, _ = language.letters([other])
+    spans, _ = language.ngrams(codes, row)
+    assert len(model.tables["g4"][0]) > 1_500_000
+    assert np.mean(model._get("g4", spans["g4"]) > 0) < 0.01 and model.probability(spans).max() <= 1
+
+
+def test_parts_give_the_same_languages(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.unionByName(docs.limit(5))  # rows with a repeated doc_id stay
+    rows = lambda **how: sorted((r.doc_id, r.lang_pred, round(r.score, 6), r.accepted) for r in language.identify(docs, F.col("doc_id") % 4 != 2, **how).collect())
+    whole = rows()
+    tables = language.model_tables(language.count_ngrams(docs.where("doc_id % 4 <> 2"))).count()
+    assert len(whole) == docs.count() and rows(part_rows=tables // 3) == whole
+
+
 def test_odd_texts(spark, odd_docs):
     docs = odd_docs.withColumn("lang", F.col("kept"))
     found = {r.doc_id: r for r in language.identify(docs, F.lit(True)).collect()}
