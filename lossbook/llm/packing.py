@@ -10,7 +10,8 @@ each length out to the places of that length.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,39 +86,106 @@ def _completions(counts: np.ndarray, gap: int, width: int) -> list[tuple[int, ..
     return sorted(found, key=lambda f: (-sum(f), f))[:width]
 
 
+def _spread(bits: int, room: int) -> int:
+    """Set bits 0 to ``room`` places above every bit that is set."""
+    done = 0
+    while done < room:
+        step = min(done + 1, room - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def _replaceable(items: tuple[int, ...], room: int, left: int) -> bool:
+    """Whether a length in the bit set ``left`` fits in for some of ``items`` that would fit in its own place.
+
+    ``room`` is what the items leave free. Such a filling is dominated by the one with that length.
+    """
+    one = several = 0
+    for n in items:
+        several |= (several | one) << n
+        one |= 1 << n
+    return bool(left & (_spread(several | 1, room) | (_spread(one << 1, room - 1) if room else 0)))
+
+
+def _all_completions(counts: np.ndarray, gap: int) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated filling of ``gap``, and None for each dominated one that was looked at."""
+    if gap <= 0 or counts[gap]:
+        return iter([(gap,) if gap > 0 else ()])
+    sizes = (np.flatnonzero(counts[1:gap + 1])[::-1] + 1).tolist()
+    stock = {n: int(counts[n]) for n in sizes}
+    every = sum(1 << n for n in sizes)
+
+    def extend(items: tuple[int, ...], room: int, start: int) -> Iterator[tuple[int, ...] | None]:
+        for i in range(max(start, bisect_left(sizes, -room, key=lambda n: -n)), len(sizes)):
+            n = sizes[i]
+            for k in range(min(stock[n], room // n), 0, -1):
+                yield from extend(items + (n,) * k, room - n * k, i + 1)
+        used_up = sum(1 << n for n in set(items) if items.count(n) == stock[n])
+        yield None if _replaceable(items, room, every ^ used_up) else items
+
+    return extend((), gap, 0)
+
+
 def bin_completion(counts: np.ndarray, capacity: int, nodes: int = 20_000, width: int = 3) -> list[Filling]:
     """Fill as few bins as possible with ``counts[n]`` items of each length n.
 
-    Each step takes the largest item left and an undominated filling around it, as often
-    as the counts allow. The first descent is best fit; going back, a branch is left as
-    soon as its waste rules out fewer bins than the best result so far. The search ends
-    when the lower bound is met or after ``nodes`` steps.
+    Each step takes the largest item left and an undominated filling around it. The first
+    search tries the ``width`` fullest fillings, as often as the counts allow. If it misses
+    the lower bound, a second one branches on every undominated filling, also used just once.
+    Each search ends when the bound is met, nothing is left to try, or after ``nodes`` steps.
     """
-    counts = counts.astype(np.int64).copy()
     total = int((counts * np.arange(len(counts))).sum())
     bound = max(-(-total // capacity), int(counts[capacity // 2 + 1:].sum()))
-    best: list[Filling] | None = None
-    best_bins, bins, waste, steps = None, 0, 0, 0
-    path: list[tuple[Filling, int, list[tuple[int, ...]]]] = []
+    best = _search(counts, capacity, bound, nodes, lambda left, gap: iter(_completions(left, gap, width)), None, (None,))
+    if sum(f.times for f in best) > bound:
+        best = _search(counts, capacity, bound, nodes, _all_completions, best, (None, 1))
+    return best
+
+
+def _search(counts: np.ndarray, capacity: int, bound: int, nodes: int,
+            completions: Callable[[np.ndarray, int], Iterator[tuple[int, ...] | None]],
+            best: list[Filling] | None, repeats: tuple[int | None, ...]) -> list[Filling]:
+    """The best packing found by going down and back through ``completions``, or ``best`` if none is better.
 
-    def options() -> list[tuple[int, ...]]:
+    A filling is used as often as each of ``repeats`` says; None stands for as often as the counts allow.
+    A branch is left as soon as its waste rules out fewer bins than the best result so far.
+    """
+    counts = counts.astype(np.int64).copy()
+    total = int((counts * np.arange(len(counts))).sum())
+    best_bins = None if best is None else sum(f.times for f in best)
+    bins, waste, steps = 0, 0, 0
+    path: list[tuple[Filling, int, Iterator[Filling | None]]] = []
+
+    def options() -> Iterator[Filling | None]:
         top = int(np.flatnonzero(counts)[-1])
         counts[top] -= 1
-        found = [(top, *f) for f in _completions(counts, capacity - top, width)]
+        found = completions(counts, capacity - top)
         counts[top] += 1
-        return found
+        stock = counts.copy()
+
+        def fillings() -> Iterator[Filling | None]:
+            for rest in found:
+                if rest is None:
+                    yield None
+                    continue
+                lengths = (top, *rest)
+                most = min(int(stock[n]) // lengths.count(n) for n in set(lengths))
+                yield from (Filling(lengths, times) for times in dict.fromkeys(most if r is None else r for r in repeats))
+        return fillings()
 
     def apply(filling: Filling, sign: int) -> int:
         for n in filling.lengths:
             counts[n] -= sign * filling.times
         return filling.times * (capacity - sum(filling.lengths))
 
-    todo = options() if total else []
-    while True:
-        if todo:
-            lengths = todo.pop(0)
-            uses = {n: lengths.count(n) for n in lengths}
-            filling = Filling(lengths, min(int(counts[n]) // k for n, k in uses.items()))
+    nothing: Iterator[Filling | None] = iter(())
+    todo = options() if total else nothing
+    while best is None or (best_bins > bound and steps < nodes):
+        filling = next(todo, False)
+        if filling is None:
+            steps += 1
+        elif filling:
             lost = apply(filling, 1)
             bins, waste, steps = bins + filling.times, waste + lost, steps + 1
             path.append((filling, lost, todo))
@@ -125,15 +193,13 @@ def bin_completion(counts: np.ndarray, capacity: int, nodes: int = 20_000, width
             if fits and not counts.any():
                 best, best_bins = [f for f, _, _ in path], bins
                 fits = False
-            todo = options() if fits else []
+            todo = options() if fits else nothing
         elif path:
             filling, lost, todo = path.pop()
             apply(filling, -1)
             bins, waste = bins - filling.times, waste - lost
         else:
             break
-        if best is not None and (best_bins <= bound or steps >= nodes):
-            break
     return best or []
 
 

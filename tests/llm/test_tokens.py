@@ -59,6 +59,25 @@ def test_bin_completion_beats_first_fit(items, bins):
     assert sum(f.times for f in fillings) == bins
 
 
+def test_bin_completion_skips_items_that_fit():
+    """4086 + 6 + 2 + 2 and 4000 + 93 + 3: the 3 fits beside 4086 and 6 but belongs elsewhere."""
+    fillings = packing.bin_completion(np.bincount([4086, 4000, 93, 6, 3, 2, 2], minlength=4097), 4096)
+    assert sum(f.times for f in fillings) == 2
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=9))
+def test_bin_completion_finds_the_fewest_bins(items):
+    def fewest(rest, rooms):
+        if not rest:
+            return len(rooms)
+        tries = [fewest(rest[1:], rooms[:i] + (r - rest[0],) + rooms[i + 1:]) for i, r in enumerate(rooms) if r >= rest[0] and r not in rooms[:i]]
+        return min([*tries, fewest(rest[1:], (*rooms, 12 - rest[0]))])
+
+    fillings = packing.bin_completion(np.bincount(items, minlength=13), 12)
+    assert sum(f.times for f in fillings) == fewest(tuple(sorted(items, reverse=True)), ())
+
+
 def test_sequences_have_no_gaps(spark):
     lengths = [4096, 4096, 4000, 96, 50, 46] + [1] * 300 + [1000] * 700
     rows = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
