@@ -28,7 +28,7 @@ from lossbook.plans import segments as G
 from lossbook.session import fresh_work_dir
 from lossbook.streaming import claim_stream as K
 from lossbook.streaming import extract_stream as S
-from lossbook.sources.lake import Lake, lake_counts
+from lossbook.sources.lake import Lake
 from lossbook.schema import STAR_TABLES
 from lossbook.sources.tables import read_claim_extract, read_staged_claims, read_star, read_table, table_path
 
@@ -353,8 +353,10 @@ def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the star tables against the rows that the lake's log expects of them."""
-    return V.reconcile_row_counts(read_star(spark, folder), lake_counts(_seeded_lake(spark, folder, "reconcile")))
+    """Load the star tables into an empty lake and count what it holds against the rows that were to be loaded."""
+    star = read_star(spark, folder)
+    lake = Lake.create(spark, fresh_work_dir(spark, "reconcile"), seed=star)
+    return V.reconcile_row_counts(lake.star(), V.star_row_counts(star).withColumnRenamed("rows", "expected_rows"))
 
 
 def reconcile_extract_deliveries(spark: SparkSession, folder: str) -> DataFrame:
