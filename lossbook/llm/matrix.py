@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from lossbook.llm.frames import saved, slices
 from lossbook.llm.words import text_bytes, word_hashes, word_spans
 
-_CELLS = ["first", "term", "n", "words"]
-
 
 def one_list(values) -> pa.Array:
     """An array with a single list that holds all ``values``."""
@@ -34,8 +32,14 @@ def numbers(column: pa.Array, at: int = 0) -> np.ndarray:
     return column[at].values.to_numpy(zero_copy_only=False)
 
 
-def _cells(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """The lists of _CELLS for ``texts``, and the spelling of each word."""
+def terms(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    """The word of each of a shard's cells, as its place in the word list."""
+    low, high = (numbers(batch.column(c), row) for c in ("low", "high"))
+    return low.view(np.uint16) + (high.astype(np.int64) << 16)
+
+
+def _cells(texts: pa.Array, lower: bool) -> tuple[list[np.ndarray], list[bytes]]:
+    """The lists first, low, high, n and words for ``texts``, and the spelling of each word."""
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
     words, seen, code = np.unique(word_hashes(data, starts, ends, lower), return_index=True, return_inverse=True)
@@ -45,14 +49,16 @@ def _cells(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray, np.nda
     rows = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
     raw = data.tobytes()
     spelled = [raw[a:b] for a, b in zip(starts[seen].tolist(), ends[seen].tolist())]
-    return rows.astype(np.int32), (cells % width).astype(np.int32), n.astype(np.int32), words.view(np.int64), spelled
+    term = cells % width
+    # In two halves, since the upper ones hardly change from cell to cell and take no room when compressed.
+    return [rows.astype(np.int32), term.astype(np.uint16).view(np.int16), (term >> 16).astype(np.int16), n.astype(np.int32), words.view(np.int64)], spelled
 
 
 def _shard_batches(names: list[str], lower: bool, spell: bool, measure: Callable | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for batch in slices(batches):
-            *cells, spelled = _cells(batch.column("text"), lower)
+            cells, spelled = _cells(batch.column("text"), lower)
             columns = [one_list(batch.column(name)) for name in names]
             if measure:
                 columns += map(one_list, measure(batch.column("text")))
@@ -67,14 +73,14 @@ def _shard_batches(names: list[str], lower: bool, spell: bool, measure: Callable
 def term_shards(docs: DataFrame, lower: bool = False, spell: bool = False, measure: Callable | None = None, measures: tuple[str, ...] = ()) -> DataFrame:
     """The shards of ``docs``, written once: shard, one list per column of ``docs`` but text, then the cells.
 
-    ``first`` says where each document's cells begin (one value more than documents), ``term`` and ``n``
-    hold the cells and ``words`` the hashes that ``term`` counts into. With ``lower``, A-Z count as a-z;
+    ``first`` says where each document's cells begin (one value more than documents). A cell is a word (see ``terms``) and its
+    number ``n``; ``words`` holds the words' hashes. With ``lower``, A-Z count as a-z;
     ``spell`` adds the words' bytes as ``spelled``. ``measure`` may give further numbers per text, named
     by ``measures``. Null texts have no cells.
     """
     kept = [c for c in docs.columns if c != "text"]
     kinds = [f"`{c}` array<{docs.schema[c].dataType.simpleString()}>" for c in kept] + [f"{c} array<long>" for c in measures]
-    schema = ", ".join(["shard long", *kinds, "first array<int>", "term array<int>", "n array<int>", "words array<long>"] + ["spelled array<binary>"] * spell)
+    schema = ", ".join(["shard long", *kinds, "first array<int>", "low array<short>", "high array<short>", "n array<int>", "words array<long>"] + ["spelled array<binary>"] * spell)
     return saved(docs.mapInArrow(_shard_batches(kept, lower, spell, measure), schema), "term-shards")
 
 
@@ -93,26 +99,27 @@ def dictionary(shards: DataFrame) -> DataFrame:
                  .select("word", (F.col("start") + F.col("rough").bitwiseAND((1 << 33) - 1)).alias("id")))
 
 
-def with_word_values(shards: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """``shards`` without ``words`` but with ``found``: ``at`` and ``value`` for each word of their lists that ``table`` (word, value) has."""
+def with_word_values(shards: DataFrame, table: DataFrame) -> DataFrame:
+    """``shards`` with what ``table`` (word and other columns without nulls) says of the words in their lists.
+
+    Each other column comes as a list, and ``at`` says for which word of the shard's list each value is.
+    """
+    values = [c for c in table.columns if c != "word"]
     each = shards.select("shard", F.posexplode("words").alias("at", "word"))
-    found = each.join(table.select("word", value), "word").groupBy("shard").agg(F.collect_list(F.struct("at", value)).alias("found"))
+    found = each.join(table, "word").groupBy("shard").agg(*(F.collect_list(c).alias(c) for c in ("at", *values)))
     return shards.drop("words", "spelled").join(found, "shard", "left")
 
 
 def values_of(batch: pa.RecordBatch, row: int, value: str) -> np.ndarray:
     """The values that with_word_values found for a shard, in the order of its word list."""
-    found = batch.column("found")[row].values
-    if found is None or not len(found):
+    if not batch.column("at")[row].is_valid:  # no document of the shard has words
         return np.empty(0, np.int64)
-    at = found.field("at").to_numpy(zero_copy_only=False)
-    held = found.field(value)
-    held = held.to_numpy(zero_copy_only=False) if not pa.types.is_list(held.type) else held.flatten().to_numpy().reshape(len(at), -1)
-    out = np.zeros((at.max() + 1, *held.shape[1:]), held.dtype)
+    at, held = (numbers(batch.column(c), row) for c in ("at", value))
+    out = np.empty_like(held)
     out[at] = held
     return out
 
 
 def encoded_shards(shards: DataFrame) -> DataFrame:
     """``shards`` with the global id of each word: the document-term matrix over one dictionary."""
-    return with_word_values(shards, dictionary(shards), "id")
+    return with_word_values(shards, dictionary(shards))
