@@ -16,9 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     both = saved(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
                       .union(links.select("b", "a")).distinct(), "component-links")
-    labels = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("component"))
+    labels = saved(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("component")), "component-labels")
     while True:
-        labels = saved(labels, "component-labels")
         around = (both.join(labels.withColumnRenamed("node", "other"), "other")
                       .groupBy("node").agg(F.min("component").alias("near")))
         nearer = labels.join(around, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))

@@ -35,8 +35,8 @@ BAND = np.uint64(int(0.3 * 2**64))
 #: Documents searched for very common shingles, and shingles kept from them.
 SAMPLE_DOCS = 2000
 COMMON = 100_000
-#: Times that groups are compared with centres before all remaining pairs are.
-STAR_TURNS = 4
+#: Ways in which centres are chosen for groups before all remaining pairs are compared.
+STAR_TURNS = 2
 #: Bits of the filter that tells candidates from other documents; its size is fixed.
 FILTER_BITS = 1 << 25
 #: 64-bit words in the sketch of a set.
@@ -71,10 +71,17 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((held & 1).astype(bool)).view(np.int64)
 
 
-def _may_link(n: str, m: str, a: str, b: str) -> Column:
-    """Whether the sketches a and b allow sets of n and m shingles to be similar enough; true without a sketch."""
-    apart = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_WORDS))
-    return F.expr(f"coalesce({100 + PERCENT} * ({apart}) <= {100 - PERCENT} * ({n} + {m}), true)")
+def _apart(a: str, b: str) -> str:
+    """SQL for the number of bits in which the sketches a and b differ."""
+    return " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_WORDS))
+
+
+def _may_link(n: str, m: str, a: str, b: str, spread: str = "0") -> Column:
+    """Whether the sketches a and b allow sets of n and m shingles to be similar enough; true without a sketch.
+
+    The sketches of whole groups may be ``spread`` bits closer to each other for some of the members.
+    """
+    return F.expr(f"coalesce({100 + PERCENT} * ({_apart(a, b)} - ({spread})) <= {100 - PERCENT} * ({n} + {m}), true)")
 
 
 def _slack(n: str = "n") -> Column:
@@ -164,7 +171,9 @@ def _candidates(docs: DataFrame, summary: DataFrame, common: np.ndarray) -> Data
                        .where(F.col("open") - F.coalesce("found", F.lit(0)) <= _slack()).select("doc_id"))
     shared = docs.sparkSession.sparkContext.broadcast(_filter_of(possible))  # FILTER_BITS / 8 bytes
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
-    return saved(docs.select("doc_id", "text", bit).mapInArrow(_candidate_batches(shared), SETS), "similar-sets")
+    sets = saved(docs.select("doc_id", "text", bit).mapInArrow(_candidate_batches(shared), SETS), "similar-sets")
+    shared.destroy()  # the sets are written
+    return sets
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -198,6 +207,8 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
 
     Only one link for each pair of components is followed, however many documents it stands for.
     """
+    if not links.take(1):
+        return members
     label = members.select("doc_id", "component")
     between = (links.join(label.toDF("a", "from"), "a").join(label.toDF("b", "to"), "b")
                     .where("from <> to").select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct())
@@ -205,43 +216,42 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     return saved(members.join(joined, "component", "left").select("doc_id", "gid", F.coalesce("whole", "component").alias("component")), "similar-members")
 
 
-def _stars(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each group with the centre of a list it is in, and of each member with its group.
+def _stars(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each group with the centre of a list it is in.
 
     A list holds the groups of similar size that share a prefix shingle; sizes are cut elsewhere each turn.
     """
-    label = members.where("doc_id = gid").select("gid", "component")
-    size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + turn / 2).alias("size")
-    # After the first turn few groups are left apart, and each meets several centres.
+    # After the first turn each group meets several centres.
     kind = F.pmod("shingle", F.lit(8 if turn else 1)).alias("kind")
-    sized = lists.select("shingle", kind, size, "gid", "n").join(label, "gid")
-    order = F.struct(F.xxhash64("gid", "kind", F.lit(turn)).alias("order"), "gid", "n", "component")
+    size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + turn / 2).alias("size")
+    sized = lists.select("shingle", kind, size, "gid", "n")
+    order = F.struct(F.xxhash64("gid", "kind", F.lit(turn)).alias("order"), "gid", "n")
     centres = sized.groupBy("shingle", "size").agg(F.min(order).alias("c"), F.count("*").alias("groups")).where("groups > 1")
     # Of the centres of a group's lists, the first of each kind is met.
-    pairs = (sized.join(centres, ["shingle", "size"]).where((F.col("c.component") != F.col("component")) & _close("n", "c.n"))
-                  .groupBy("gid", "kind").agg(F.min(F.struct("c.order", "c.gid")).alias("c"))
-                  .select(F.col("c.gid").alias("a"), F.col("gid").alias("b")).distinct())
-    inside = members.join(label.withColumnRenamed("component", "own"), "gid").where("component <> own").select(F.col("gid").alias("a"), F.col("doc_id").alias("b"))
-    return pairs.union(inside)
+    return (sized.join(centres, ["shingle", "size"]).where((F.col("c.gid") != F.col("gid")) & _close("n", "c.n"))
+                 .groupBy("gid", "kind").agg(F.min(F.struct("c.order", "c.gid")).alias("c"))
+                 .select(F.least("c.gid", "gid").alias("a"), F.greatest("c.gid", "gid").alias("b")))
 
 
 def _remaining(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of documents in different components whose groups share a prefix shingle or are one."""
     members = members.join(sets.select("doc_id", "n", "sketch"), "doc_id")
-    spans = members.groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"))
+    # How far the sketches of a group's members lie from that of the document it is named after.
+    centres = members.where("doc_id = gid").select("gid", F.col("sketch").alias("centre"))
+    spans = (members.join(centres, "gid").groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.first("centre").alias("sketch"),
+                                                             F.max(F.expr(f"coalesce({_apart('sketch', 'centre')}, {64 * SKETCH_WORDS})")).alias("spread")))
     labelled = lists.drop("n").join(spans, "gid")
     mixed = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("shingle")
     left = labelled.join(mixed, "shingle")
-    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high", "sketch")))
+    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high", "sketch", "spread")))
     # Sets have nothing in common before their first common shingle, so what follows it must suffice.
     enough = F.expr(f"{100 + PERCENT} * (1 + least(after, after_2)) >= {PERCENT} * (n + n_2)")
-    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2") & enough & _may_link("n", "n_2", "sketch", "sketch_2"))
-                  .where("least(low, low_2) < greatest(high, high_2)").select("gid", "gid_2", "n_2", "sketch_2").distinct()
-                  .union(spans.where("low < high").select("gid", "gid", "n", "sketch")))
+    groups = (left.join(right, "shingle").where((F.col("gid") < F.col("gid_2")) & _close("n", "n_2") & enough & _may_link("n", "n_2", "sketch", "sketch_2", "spread + spread_2"))
+                  .where("least(low, low_2) < greatest(high, high_2)").select("gid", "gid_2", "n_2", "sketch_2", "spread_2").distinct()
+                  .union(spans.where("low < high").select("gid", "gid", "n", "sketch", "spread")))
     one = members.select("gid", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("sketch").alias("of_set_a"))
     two = members.select(F.col("gid").alias("gid_2"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("sketch").alias("of_set_b"))
-    return (groups.join(one, "gid").where(_may_link("n_a", "n_2", "of_set_a", "sketch_2")).join(two, "gid_2").where("of_a <> of_b AND (gid < gid_2 OR a < b)")
+    return (groups.join(one, "gid").where(_may_link("n_a", "n_2", "of_set_a", "sketch_2", "spread_2")).join(two, "gid_2").where("of_a <> of_b AND (gid < gid_2 OR a < b)")
                   .where(_may_link("n_a", "n_b", "of_set_a", "of_set_b")).select("a", "b"))
 
 
@@ -261,11 +271,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     skipped = _slack() + 1 - F.size("prefix")
     lists = saved(groups.select("gid", "n", skipped.alias("skipped"), F.posexplode("prefix").alias("at", "shingle"))
                         .select("gid", "n", (F.col("n") - F.col("skipped") - F.col("at") - 1).alias("after"), "shingle"), "similar-lists")
-    for turn in range(STAR_TURNS + 1):
-        pairs = _stars(members, lists, turn) if turn < STAR_TURNS else _remaining(members, lists, sets)
-        links = saved(_linked(pairs, sets), "similar-links")
-        if links.take(1):
-            members = _merged(members, links)
+    pairs = members.where("doc_id <> gid").select(F.col("gid").alias("a"), F.col("doc_id").alias("b"))
+    for turn in range(STAR_TURNS):
+        pairs = pairs.union(_stars(lists, turn))
+    members = _merged(members, saved(_linked(pairs.distinct(), sets), "similar-links"))
+    members = _merged(members, saved(_linked(_remaining(members, lists, sets), sets), "similar-links"))
     of_set = members.select(F.col("doc_id").alias("first"), "component")
     same = summary.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("first"))
     return (summary.join(same.join(of_set, "first", "left"), ["n", "low", "high"], "left")
