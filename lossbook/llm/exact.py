@@ -64,9 +64,9 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = [fingerprint(x.as_buffer()) if x.is_valid else (0, 0) for x in batch.column("body")]
         sizes = pc.fill_null(pc.binary_length(batch.column("body")), 0)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("part"), pa.array([p[0] for p in prints], pa.int64()),
+            [batch.column("doc_id"), batch.column("text_sha256"), batch.column("part"), pa.array([p[0] for p in prints], pa.int64()),
              pa.array([p[1] for p in prints], pa.int64()), sizes.cast(pa.int64())],
-            names=["doc_id", "part", "h0", "h1", "n_bytes"])
+            names=["doc_id", "text_sha256", "part", "h0", "h1", "n_bytes"])
 
 
 def _pieces(body: str, size: int) -> F.Column:
@@ -76,24 +76,27 @@ def _pieces(body: str, size: int) -> F.Column:
 
 
 def fingerprints(docs: DataFrame, huge_bytes: int = HUGE_BYTES) -> DataFrame:
-    """doc_id, h0, h1, n_bytes of every row's text (null counts as empty)."""
-    schema = "doc_id long, part long, h0 long, h1 long, n_bytes long"
-    body = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    small = body.where(F.octet_length("body") <= huge_bytes).select("doc_id", F.lit(0).cast("long").alias("part"), "body")
+    """doc_id, text_sha256, h0, h1, n_bytes of every row's text (null counts as empty).
+
+    The digest tells rows apart that share a doc_id or have none.
+    """
+    schema = "doc_id long, text_sha256 string, part long, h0 long, h1 long, n_bytes long"
+    body = _rows(docs).select("doc_id", "text_sha256", F.col("text").cast("binary").alias("body"))
+    small = body.where(F.octet_length("body") <= huge_bytes).select("doc_id", "text_sha256", F.lit(0).cast("long").alias("part"), "body")
     hashed = small.mapInArrow(_hash_rows, schema).drop("part")
     step = max(1, huge_bytes // 4)
     chunks = (body.where(F.octet_length("body") > huge_bytes)
-                  .select("doc_id", F.explode(_pieces("body", step)).alias("c"))
-                  .select("doc_id", F.col("c.part").cast("long").alias("part"), "c.body")
+                  .select("doc_id", "text_sha256", F.explode(_pieces("body", step)).alias("c"))
+                  .select("doc_id", "text_sha256", F.col("c.part").cast("long").alias("part"), "c.body")
                   .repartition("doc_id", "part").mapInArrow(_hash_rows, schema))
     # Horner's rule over the chunks in order. The shift is BASE ** step for every chunk but the last.
-    parts = chunks.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("part", "h0", "h1", "n_bytes"))).alias("p"))
-    joined = parts.select("doc_id", F.col("p"), F.element_at("p", -1).alias("last"))
+    parts = chunks.groupBy("doc_id", "text_sha256").agg(F.array_sort(F.collect_set(F.struct("part", "h0", "h1", "n_bytes"))).alias("p"), F.count_if(F.col("part") == 0).alias("rows"))
+    joined = parts.select("doc_id", "text_sha256", "p", F.element_at("p", -1).alias("last"), F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
     for k, h in enumerate(("h0", "h1")):
         m, shift = MODULI[k], pow(BASES[k], step, MODULI[k])
         front = F.expr(f"aggregate(slice(p, 1, size(p) - 1), 0L, (a, c) -> (a * {shift}L + c.{h}) % {m}L)")
         joined = joined.withColumn(h, (front * _power_of("last.n_bytes", k) + F.col(f"last.{h}")) % F.lit(m))
-    joined = joined.select("doc_id", "h0", "h1", F.expr("aggregate(p, 0L, (a, c) -> a + c.n_bytes)").alias("n_bytes"))
+    joined = joined.select("doc_id", "text_sha256", "h0", "h1", F.expr("aggregate(p, 0L, (a, c) -> a + c.n_bytes)").alias("n_bytes"))
     return hashed.unionByName(joined)
 
 
@@ -107,56 +110,66 @@ def _power_of(exponent: str, k: int) -> F.Column:
                   f"a * array({', '.join(squares)})[i] % {MODULI[k]}L, a))")
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
+
+
+def _of_rows(df: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join on the identity of rows; a missing doc_id equals another one."""
+    same = df["text_sha256"].eqNullSafe(rows["text_sha256"]) & df["doc_id"].eqNullSafe(rows["doc_id"])
+    return df.join(rows, same, how)
+
+
 def exact_groups(docs: DataFrame, prints: DataFrame | None = None) -> DataFrame:
     """Group documents with identical text.
 
-    ``docs`` has doc_id and text; other columns are ignored. Returns, per row, doc_id,
+    ``docs`` has doc_id and text; other columns are ignored. Returns one row per row: doc_id, text_sha256,
     keep_id (the largest doc_id of its group, the row that stays), group_size and kept.
-    Null and empty texts are equal. Rows that repeat a doc_id with the same text count
-    one by one in group_size. ``prints`` may give fingerprints computed elsewhere.
+    Null and empty texts are equal. Rows that repeat a doc_id are judged each by its own text; with the same text they
+    count one by one in group_size and are all kept or all dropped. A row without doc_id is only
+    kept if no row of its group has one. ``prints`` may give fingerprints computed elsewhere.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = saved(prints if prints is not None else fingerprints(docs), "exact-prints")
     key = ["h0", "h1", "n_bytes"]
-    groups = prints.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = prints.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.max(F.struct("doc_id", "text_sha256"))["text_sha256"].alias("first_sha256"))
     repeated = groups.where("group_size > 1")
     members = prints.join(repeated, key)
     differing = _differing(docs, members) if members.take(1) else None
     if differing is None or not differing.take(1):
         found = prints.join(groups, key)
-        return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+        return found.select("doc_id", "text_sha256", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
     # A collision: the rows that differ from their group's first text are grouped among themselves.
-    odd_ids = differing.select("doc_id").distinct()
-    same = prints.join(odd_ids, "doc_id", "left_anti")
-    rest = prints.join(odd_ids, "doc_id", "left_semi")
-    return (exact_groups(docs.join(odd_ids, "doc_id", "left_anti"), same)
-            .unionByName(exact_groups(docs.join(odd_ids, "doc_id", "left_semi"), rest)))
+    odd = differing.distinct()
+    rows = _rows(docs)
+    return (exact_groups(_of_rows(rows, odd, "left_anti"), _of_rows(prints, odd, "left_anti"))
+            .unionByName(exact_groups(_of_rows(rows, odd, "left_semi"), _of_rows(prints, odd, "left_semi"))))
 
 
 def _differing(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """doc_id of the members whose text is not that of their group's keep_id.
+    """doc_id and text_sha256 of the members whose text is not that of their group's first row.
 
-    Texts are compared chunk by chunk. The kept text is sent once to every
+    Texts are compared chunk by chunk. The first text is sent once to every
     ``MEMBERS_PER_SALT`` members, so that a large group is spread over many tasks.
     """
     salts = F.ceil(F.col("group_size") / MEMBERS_PER_SALT)
-    roles = members.select("doc_id", "keep_id", salts.alias("salts")).distinct()
-    texts = saved(docs.join(roles, "doc_id")
-                      .select("doc_id", "keep_id", "salts", F.coalesce("text", F.lit("")).cast("binary").alias("body")), "exact-texts")
+    group = F.struct("h0", "h1", "n_bytes").alias("group")
+    first_row = (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_sha256") == F.col("first_sha256"))).alias("is_first")
+    roles = members.select("doc_id", "text_sha256", group, salts.alias("salts"), first_row).distinct()
+    rows = _rows(docs)
+    texts = saved(_of_rows(rows, roles, "inner").select(rows["doc_id"], rows["text_sha256"], "group", "salts", "is_first", F.col("text").cast("binary").alias("body")), "exact-texts")
     piece = F.explode(_pieces("body", 1 << 20)).alias("c")
-    first = (texts.where("doc_id = keep_id").dropDuplicates(["keep_id"])
-                  .select("keep_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), "body")
-                  .select("keep_id", "salt", piece)
-                  .select("keep_id", "salt", F.col("c.part").alias("part"), F.col("c.body").alias("first_body")))
-    other = (texts.where("doc_id <> keep_id")
-                  .select("doc_id", "keep_id", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), piece)
-                  .select("doc_id", "keep_id", "salt", F.col("c.part").alias("part"), F.col("c.body").alias("body")))
-    return (other.join(first, ["keep_id", "salt", "part"], "left")
-                 .where(~F.col("body").eqNullSafe(F.col("first_body"))).select("doc_id"))
+    first = (texts.where("is_first").dropDuplicates(["group"])
+                  .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), "body")
+                  .select("group", "salt", piece)
+                  .select("group", "salt", F.col("c.part").alias("part"), F.col("c.body").alias("first_body")))
+    other = (texts.where("NOT is_first")
+                  .select("doc_id", "text_sha256", "group", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), piece)
+                  .select("doc_id", "text_sha256", "group", "salt", F.col("c.part").alias("part"), F.col("c.body").alias("body")))
+    return (other.join(first, ["group", "salt", "part"], "left")
+                 .where(~F.col("body").eqNullSafe(F.col("first_body"))).select("doc_id", "text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Copies among all documents: which row stays, the group's size and the text's SHA-256."""
-    docs = read_documents(spark, folder)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_groups(docs).join(digests, "doc_id")
+    return exact_groups(read_documents(spark, folder))

@@ -116,7 +116,7 @@ def _windows(texts: pa.Array, automaton) -> tuple[np.ndarray, list[np.ndarray],
     return np.diff(first), np.split(place, cuts), np.split(windows, cuts)
 
 
-_FOUND = "doc_id long, n_words long, text string, at array<int>, hash array<long>"
+_FOUND = "doc_id long, sig long, n_words long, text string, at array<int>, hash array<long>"
 
 
 def _locate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,24 +132,24 @@ def _locate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if kinds[start] == 0:
                 held.append((part.column("a").to_numpy(), part.column("b").to_numpy()))
             elif kinds[start] == 1:
-                copies.update(part.column("doc_id").to_pylist())
+                copies.update(zip(part.column("doc_id").to_pylist(), part.column("a").to_pylist()))
             else:
                 if automaton is None:
                     none = np.empty(0, np.int64)
                     automaton = _automaton(*(np.concatenate([none, *half]) for half in (list(zip(*held)) or ((), ()))))
                     held = []
                 words, places, hashes = _windows(part.column("text"), automaton)
-                ids, rows = part.column("doc_id").to_pylist(), []
-                for i, doc_id in enumerate(ids):
-                    if doc_id in copies:
+                ids, rows = zip(part.column("doc_id").to_pylist(), part.column("a").to_pylist()), []
+                for i, row in enumerate(ids):
+                    if row in copies:
                         if words[i] >= WINDOW:
-                            rows.append((doc_id, words[i], None, [], []))
+                            rows.append((*row, words[i], None, [], []))
                     elif len(places[i]):
-                        rows.append((doc_id, words[i], part.column("text")[i].as_py(), places[i], hashes[i]))
+                        rows.append((*row, words[i], part.column("text")[i].as_py(), places[i], hashes[i]))
                 if rows:
-                    types = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+                    types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                     names=["doc_id", "n_words", "text", "at", "hash"])
+                                                     names=["doc_id", "sig", "n_words", "text", "at", "hash"])
 
 
 def _remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,39 +172,41 @@ def _remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             kept = raw[:bounds[0]] + b"".join(raw[bounds[i]:bounds[j]] for i, j in zip(runs, runs[1:]) if not gone[i])
             rows.append((kept.decode(), int(gone.sum())))
         removed = [n if gone is None else gone for n, (_, gone) in zip(batch.column("n_words").to_pylist(), rows)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array([r[0] for r in rows], pa.string())],
-                                         names=["doc_id", "n_words", "n_removed", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("sig"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array([r[0] for r in rows], pa.string())],
+                                         names=["doc_id", "sig", "n_words", "n_removed", "text"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents that lose words, with what is left of them: doc_id, n_words, n_removed, text.
+    """The documents that lose words, with what is left of them: doc_id, sig, n_words, n_removed, text.
 
     A word goes if it lies in a window of 50 words that also starts in a document with a smaller
     doc_id; ``docs`` (doc_id, text) is judged as it comes, not as it is left. Documents that lose
-    nothing have no row: among them null texts and texts of fewer than 50 words.
+    nothing have no row: among them null texts, texts of fewer than 50 words and rows without doc_id.
+    ``sig`` is the xxhash64 of the text as it came. It tells rows apart that repeat a doc_id; rows that
+    repeat both are one document, with one row here.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("sig")).where("text IS NOT NULL")
     # Whole copies need no search: each but the first is removed. "sig" keeps them from making phrases recur.
-    digests = docs.select("doc_id", F.md5("text").alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id")
-    phrases = saved(docs.withColumn("sig", F.xxhash64("text")).mapInArrow(_phrase_batches, "a long, b long, sig long, doc_id long"), "passage-phrases")
-    recurring = phrases.groupBy("a", "b").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).where("low < high").select("a", "b")
-    located = saved(phrases.join(recurring, ["a", "b"], "left_semi").select("a", "b", "doc_id"), "passage-recurring")
-    blocks = max(default_partitions(docs.sparkSession), located.count() // BLOCK_PHRASES + 1)
+    digests = docs.select("doc_id", "sig", F.md5("text").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "sig")
+    phrases = saved(docs.mapInArrow(_phrase_batches, "a long, b long, sig long, doc_id long"), "passage-phrases")
+    recurring = saved(phrases.groupBy("a", "b").agg(F.min("sig").alias("low"), F.max("sig").alias("high"), F.count("*").alias("n")).where("low < high").select("a", "b", "n"), "passage-recurring")
+    blocks = max(default_partitions(docs.sparkSession), (recurring.agg(F.sum("n")).first()[0] or 0) // BLOCK_PHRASES + 1)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    # However often a phrase occurs, each block needs it once.
+    located = phrases.select(block, "a", "b").distinct().join(recurring, ["a", "b"], "left_semi")
     nothing = F.lit(None).cast("long")
-    stream = (located.select(block, F.lit(0).alias("kind"), "a", "b").distinct()
-                     .select("block", "kind", "a", "b", nothing.alias("doc_id"), F.lit(None).cast("string").alias("text"))
-              .union(copies.select(block, F.lit(1), nothing, nothing, "doc_id", F.lit(None).cast("string")))
-              .union(docs.select(block, F.lit(2), nothing, nothing, "doc_id", "text")))
+    stream = (located.select("block", F.lit(0).alias("kind"), "a", "b", nothing.alias("doc_id"), F.lit(None).cast("string").alias("text"))
+              .union(copies.select(block, F.lit(1), "sig", nothing, "doc_id", F.lit(None).cast("string")))
+              .union(docs.select(block, F.lit(2), "sig", nothing, "doc_id", "text")))
     found = saved(stream.repartition(blocks, "block").sortWithinPartitions("block", "kind").mapInArrow(_locate_batches, _FOUND), "passage-windows")
-    windows = found.select("doc_id", F.inline(F.arrays_zip("at", "hash")))
+    windows = found.select("doc_id", "sig", F.inline(F.arrays_zip("at", "hash")))
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
-    repeated = windows.join(earliest, "hash").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    whole = found.where("text IS NULL").select("doc_id", "n_words", "text", F.array().cast("array<int>").alias("places"))
-    partly = found.where("text IS NOT NULL").select("doc_id", "n_words", "text").join(repeated, "doc_id")
-    return partly.union(whole).mapInArrow(_remove_batches, "doc_id long, n_words long, n_removed long, text string")
+    repeated = windows.join(earliest, "hash").where("doc_id > first").groupBy("doc_id", "sig").agg(F.collect_set("at").alias("places"))
+    whole = found.where("text IS NULL").dropDuplicates(["doc_id", "sig"]).select("doc_id", "sig", "n_words", "text", F.array().cast("array<int>").alias("places"))
+    partly = found.where("text IS NOT NULL").select("doc_id", "sig", "n_words", "text").dropDuplicates(["doc_id", "sig"]).join(repeated, ["doc_id", "sig"])
+    return partly.unionByName(whole).mapInArrow(_remove_batches, "doc_id long, sig long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,9 +216,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     def digest(words: str) -> F.Column:
         return F.sha2(F.array_join(words, " "), 256)
 
-    whole = docs.select("doc_id", F.expr(words_sql("text")).alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), digest("words").alias("whole_sha256"))
-    changed = without_repeats(docs).select("doc_id", "n_removed", F.expr(words_sql("text")).alias("words")).select(
-        "doc_id", "n_removed", digest("words").alias("left_sha256"))
-    return whole.join(changed, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
-                                                        F.coalesce("left_sha256", "whole_sha256").alias("kept_sha256"))
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("sig"), F.expr(words_sql("text")).alias("words")).select(
+        "doc_id", "sig", F.size("words").cast("long").alias("n_words"), digest("words").alias("whole_sha256"))
+    changed = without_repeats(docs).select("doc_id", "sig", "n_removed", F.expr(words_sql("text")).alias("words")).select(
+        "doc_id", "sig", "n_removed", digest("words").alias("left_sha256"))
+    return whole.join(changed, ["doc_id", "sig"], "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+                                                                 F.coalesce("left_sha256", "whole_sha256").alias("kept_sha256"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +23,13 @@ from lossbook.llm.frames import read_documents, slices
 from lossbook.llm.sentences import read_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for PATTERN, whose search needs memory for every character of them.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _LOADED: dict[int, tuple] = {}
 
 
 def _load(ranks: bytes, pattern: str) -> tuple:
-    """The encoder and the number of bytes of each token."""
+    """The function from texts to tokens, and the number of bytes of each token."""
     key = hash((ranks, pattern))
     if key not in _LOADED:
         import tiktoken
@@ -35,7 +38,18 @@ def _load(ranks: bytes, pattern: str) -> tuple:
         sizes = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             sizes[rank] = len(token)
-        _LOADED[key] = tiktoken.Encoding("sections", pat_str=pattern, mergeable_ranks=table, special_tokens={}), sizes
+        of_pattern, of_space = (tiktoken.Encoding("sections", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (pattern, r"\s+"))
+
+        def encode(text: str) -> list[int]:
+            """The text's tokens. Of a long run of white space PATTERN takes all but the last character at once, or all at the end."""
+            tokens, at = [], 0
+            for run in _LONG_SPACE.finditer(text) if pattern == PATTERN else ():
+                end = run.end() - (run.end() < len(text))
+                tokens += of_pattern.encode_ordinary(text[at:run.start()]) + of_space.encode_ordinary(text[run.start():end])
+                at = end
+            return tokens + of_pattern.encode_ordinary(text[at:])
+
+        _LOADED[key] = encode, sizes
     return _LOADED[key]
 
 
@@ -68,13 +82,13 @@ def attribute(token_bytes: np.ndarray, sections: np.ndarray, total: int) -> tupl
 
 def _count_batches(ranks: bytes, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = _load(ranks, pattern)
+        encode, sizes = _load(ranks, pattern)
         for batch in slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 raw = (text or "").encode()
                 starts = line_starts(raw)
-                tokens, crossing = attribute(sizes[np.array(encoder.encode_ordinary(text or ""), np.int64)], starts, len(raw))
+                tokens, crossing = attribute(sizes[np.array(encode(text or ""), np.int64)], starts, len(raw))
                 rows.append((starts, np.diff(np.append(starts, len(raw))), tokens, crossing))
             sections = np.array([len(r[0]) for r in rows])
             row = np.repeat(np.arange(len(rows)), sections)
@@ -90,7 +104,7 @@ def section_tokens(docs: DataFrame, ranks: bytes, pattern: str = PATTERN) -> Dat
 
     ``ranks`` is a byte-level vocabulary in rank-file form. The sections' n_tokens add up to
     the tokens of the whole text; n_crossing of them also reach into a neighbouring section.
-    Null and empty texts have one section without tokens.
+    Null and empty texts have one section without tokens. Every row is counted, also where rows repeat a doc_id or have none.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _count_batches(ranks, pattern), "doc_id long, section int, start_byte long, n_bytes long, n_tokens long, n_crossing long")

@@ -29,7 +29,7 @@ def test_tokens_go_where_most_of_their_bytes_lie(tokens, data):
 
 def test_sections_add_up_to_the_whole_text(spark, odd_docs, tokenizer_dir):
     ranks = read_file(tokenizer_dir, "byte_bpe_50k.tiktoken")
-    encoder, _ = token_counts._load(ranks, token_counts.PATTERN)
+    encode, _ = token_counts._load(ranks, token_counts.PATTERN)
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     tokens, sizes, sections = Counter(), Counter(), Counter()
     for r in token_counts.section_tokens(odd_docs, ranks).collect():
@@ -37,5 +37,5 @@ def test_sections_add_up_to_the_whole_text(spark, odd_docs, tokenizer_dir):
         sizes[r.doc_id] += r.n_bytes
         sections[r.doc_id] += 1
     for doc_id, text in texts.items():
-        assert tokens[doc_id] == len(encoder.encode_ordinary(text)) and sizes[doc_id] == len(text.encode())
+        assert tokens[doc_id] == len(encode(text)) and sizes[doc_id] == len(text.encode())
         assert sections[doc_id] == max(1, len(text.removesuffix("\n").split("\n")))
