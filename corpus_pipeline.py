@@ -26,7 +26,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each exact text, and one row of each repeated row."""
-    return _only(docs, exact.exact_groups(docs), "kept").dropDuplicates(["doc_id", "text"])
+    kept = exact.exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
+    rows = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return rows.join(kept, ["doc_id", "_sha256"], "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages of 50 words and more that an earlier document holds; n_chars follows the new text."""
-    changed = passages.without_repeats(docs).select("doc_id", F.col("text").alias("_text_left")).dropDuplicates(["doc_id"])
-    joined = docs.join(changed, "doc_id", "left")
+    changed = passages.without_repeats(docs).select("doc_id", F.col("sig").alias("_sig"), F.col("text").alias("_text_left"))
+    joined = docs.withColumn("_sig", F.xxhash64("text")).join(changed, ["doc_id", "_sig"], "left")
     new = {"text": F.coalesce("_text_left", "text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col("_text_left").isNull(), F.col("n_chars")).otherwise(F.length("_text_left")).cast(docs.schema["n_chars"].dataType)
