@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.frames import saved
 
+#: Links that one task connects by itself. Larger graphs take rounds over many tasks, with the same result.
+ONE_TASK = 1_000_000
+
+
+def _connect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = [b for b in batches if b.num_rows]
+    if held:
+        links = pa.Table.from_batches(held)
+        nodes, place = np.unique(np.concatenate([links.column(c).to_numpy() for c in ("a", "b")]), return_inverse=True)
+        a, b = np.split(place, 2)
+        label = np.arange(len(nodes))
+        while (apart := label[a] != label[b]).any():
+            ends = np.stack([label[a[apart]], label[b[apart]]])
+            np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+            while (label[label] != label).any():
+                label = label[label]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], names=["node", "component"])
+
 
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node in ``links`` (a, b).
 
-    Every round gives each node the smallest label around it and then that label's own
+    Small graphs are connected by one task. In larger ones every round gives each node the smallest label around it and then that label's own
     label, so the rounds grow with the logarithm of the longest chain.
     """
-    both = saved(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-                      .union(links.select("b", "a")).distinct(), "component-links")
+    links = saved(links.select("a", "b").distinct(), "component-links")
+    if links.count() <= ONE_TASK:
+        return links.repartition(1).mapInArrow(_connect_batches, "node long, component long")
+    both = saved(links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")), "component-links")
     labels = saved(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("component")), "component-labels")
     while True:
         around = (both.join(labels.withColumnRenamed("node", "other"), "other")

@@ -80,7 +80,9 @@ def test_empty_table(spark):
     assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("one_task", [0, 1000])
 @pytest.mark.parametrize("links", [[(i, i + 1) for i in range(40)], [(5, 1), (9, 5), (7, 8)], []])
-def test_components(spark, links):
+def test_components(spark, monkeypatch, links, one_task):
+    monkeypatch.setattr(components, "ONE_TASK", one_task)
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {40: {n: 0 for n in range(41)}, 3: {1: 1, 5: 1, 9: 1, 7: 7, 8: 7}, 0: {}}[len(links)]
