@@ -19,6 +19,7 @@ from lossbook.plans import analytics as A
 from lossbook.plans import approx as P
 from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
+from lossbook.plans import deliveries as N
 from lossbook.plans import extract as X
 from lossbook.plans import loading as L
 from lossbook.plans import reserving as U
@@ -352,11 +353,18 @@ def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.stored_monthly_kpi_summary(lake)
 
 
-def reconcile_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star tables into an empty lake and count what it holds against the rows that were to be loaded."""
+def reconcile_star_row_counts(spark: SparkSession, folder: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Rows of each star table against the number a load expects: those before it and those it appended.
+
+    Without ``expected`` no load is under way, and the tables are expected to stay as they are.
+    """
     star = read_star(spark, folder)
-    lake = Lake.create(spark, fresh_work_dir(spark, "reconcile"), seed=star)
-    return V.reconcile_row_counts(lake.star(), V.star_row_counts(star).withColumnRenamed("rows", "expected_rows"))
+    return V.reconcile_row_counts(star, expected or V.star_row_counts(star).withColumnRenamed("rows", "expected_rows"))
+
+
+def merge_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
+    lake = _seeded_lake(spark, folder, "merge")
+    return N.merge_claim_extract(lake, read_claim_extract(spark, folder))
 
 
 def reconcile_extract_deliveries(spark: SparkSession, folder: str) -> DataFrame:

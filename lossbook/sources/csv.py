@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.ordering import global_row_number
 from lossbook.schema import EXTRACT_NAMES, JUNK_COLUMN
+from lossbook.session import shared_dir
 
 # Header names in the delivered file that differ from the column names.
 HEADER_RENAMES = {"capital-gains": "capital_gains", "capital-loss": "capital_loss"}
@@ -54,3 +55,35 @@ def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
     return (numbered.join(first, "source_file")
             .select("source_file", (F.col("_n") - F.col("_first") + 2).alias("source_line"), "received_at",
                     *EXTRACT_NAMES, F.lit(None).cast("string").alias(JUNK_COLUMN)))
+
+
+#: Columns that a delivery may leave out, with the value that stands for it then.
+OPTIONAL_COLUMNS = {"capital_gains": "0", "capital_loss": "0"}
+#: Fields that a line may have.
+MOST_FIELDS = 64
+
+
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of claim CSV files whose headers may differ, values as text, with line provenance.
+
+    Each file's own header names its columns, in any order; all files are read in one scan. A column
+    left out gets its value from OPTIONAL_COLUMNS, and lacking any other column is an error. Values keep their
+    commas, quotes, spaces and line breaks, which is why one task reads a whole file. Files in folders named
+    ``source_file=<name>`` go by that name, others by their own.
+    """
+    fields = [f"_f{i}" for i in range(MOST_FIELDS)]
+    raw = (spark.read.schema(", ".join(f"{f} string" for f in fields)).option("multiLine", True).option("quote", '"').option("escape", '"').csv(path))
+    name = F.col("source_file").cast("string") if "source_file" in raw.columns else F.col("_metadata.file_name")
+    shared_dir(spark)
+    rows = raw.select(name.alias("source_file"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                      F.array(*fields).alias("_values"), F.monotonically_increasing_id().alias("_at")).checkpoint()
+    headers = rows.groupBy("source_file").agg(F.min("_at").alias("_first"), F.min_by("_values", "_at").alias("_header"))
+    renamed = F.transform("_header", lambda c: F.coalesce(*(F.when(c == old, F.lit(new)) for old, new in HEADER_RENAMES.items()), c))
+    headers = headers.withColumn("_header", renamed)
+    columns = []
+    for column in EXTRACT_NAMES:
+        place = F.array_position("_header", F.lit(column))
+        lacking = F.lit(OPTIONAL_COLUMNS[column]) if column in OPTIONAL_COLUMNS else F.raise_error(F.concat(F.col("source_file"), F.lit(f" lacks column {column}"))).cast("string")
+        columns.append(F.when(place > 0, F.try_element_at("_values", place.cast("int"))).otherwise(lacking).alias(column))
+    return (rows.join(headers, "source_file").where("_at > _first")
+                .select("source_file", (F.col("_at") - F.col("_first") + 1).alias("source_line"), "received_at", *columns))
