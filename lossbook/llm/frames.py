@@ -18,13 +18,13 @@ def read_documents(spark: SparkSession, folder: str, table: str = "documents") -
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet below the cluster's shared folder, and read back.
 
     Cuts the lineage: later jobs, and tasks repeated after a lost executor, read the files.
     """
     path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -81,7 +81,7 @@ def term_shards(docs: DataFrame, lower: bool = False, spell: bool = False, measu
     kept = [c for c in docs.columns if c != "text"]
     kinds = [f"`{c}` array<{docs.schema[c].dataType.simpleString()}>" for c in kept] + [f"{c} array<long>" for c in measures]
     schema = ", ".join(["shard long", *kinds, "first array<int>", "low array<short>", "high array<short>", "n array<int>", "words array<long>"] + ["spelled array<binary>"] * spell)
-    return saved(docs.mapInArrow(_shard_batches(kept, lower, spell, measure), schema), "term-shards")
+    return saved(docs.mapInArrow(_shard_batches(kept, lower, spell, measure), schema), "term-shards", codec="zstd")
 
 
 def dictionary(shards: DataFrame) -> DataFrame:
