@@ -26,7 +26,9 @@ from lossbook.plans import reserving as U
 from lossbook.plans import routines as R
 from lossbook.plans import scoring as M
 from lossbook.plans import segments as G
+from lossbook.plans import terms as T
 from lossbook.session import fresh_work_dir
+from lossbook.streaming import burst_stream as B
 from lossbook.streaming import claim_stream as K
 from lossbook.streaming import extract_stream as S
 from lossbook.sources.lake import Lake
@@ -367,6 +369,13 @@ def merge_claim_extract(spark: SparkSession, folder: str) -> DataFrame:
     return N.merge_claim_extract(lake, read_claim_extract(spark, folder))
 
 
+def claims_with_terms_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history of all policy terms, then show each claim with the terms of its incident's day."""
+    star, path = read_star(spark, folder), f"{fresh_work_dir(spark, 'terms')}/policy_terms"
+    T.policy_terms_history(star.policies, read_claim_extract(spark, folder)).write.parquet(path)
+    return T.claims_with_terms(star, spark.read.parquet(path))
+
+
 def reconcile_extract_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return V.reconcile_deliveries(read_claim_extract(spark, folder), read_table(spark, folder, "delivery_manifest"))
 
@@ -429,3 +438,9 @@ def stream_claim_status_refresh(spark: SparkSession, folder: str) -> DataFrame:
     claims = K.read_claim_stream(spark, f"{folder.rstrip('/')}/fact_claims.parque[t]", read_table(spark, folder, "fact_claims").schema)
     work = fresh_work_dir(spark, "stream-status")
     return K.stream_claim_status_refresh(claims, f"{work}/claims", f"{work}/checkpoint")
+
+
+def stream_claim_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    claims = K.read_claim_stream(spark, f"{folder.rstrip('/')}/fact_claims.parque[t]", read_table(spark, folder, "fact_claims").schema)
+    work = fresh_work_dir(spark, "stream-bursts")
+    return B.stream_claim_bursts(claims, f"{work}/alerts", f"{work}/checkpoint")

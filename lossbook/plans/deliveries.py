@@ -51,6 +51,12 @@ def _outcome_segments(lake: Lake, judged: DataFrame, version: int) -> dict[str,
             "line_outcomes": [lake.write_segment("line_outcomes", outcomes)]}
 
 
+def judge_renewals(staged: DataFrame, policies: DataFrame) -> DataFrame:
+    """``staged`` lines cleaned, with the reason why a line can't load; a policy may be known or have several lines."""
+    reason = F.when(F.col("_bad_flag"), L.BAD_FRAUD_FLAG).when(F.col("_violation"), L.RULE_VIOLATION)
+    return L.judge_lines(staged, policies.limit(0)).withColumn("reason", reason)
+
+
 def merge_claim_extract(lake: Lake, extract: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Merge the distinct lines of ``extract`` that the lake has not seen into the star tables.
 
@@ -64,8 +70,7 @@ def merge_claim_extract(lake: Lake, extract: DataFrame, load_ts: dt.datetime | N
     star = lake.star(version)
     seen = lake.read_or_empty("line_outcomes", version).select(*LINE_KEY)
     staged = C.stage_extract(C.dedupe_lines(extract), L.PROVENANCE).join(seen, list(LINE_KEY), "left_anti")
-    reason = F.when(F.col("_bad_flag"), L.BAD_FRAUD_FLAG).when(F.col("_violation"), L.RULE_VIOLATION)
-    judged = L.materialize(L.judge_lines(staged, star.policies.limit(0)).withColumn("reason", reason))
+    judged = L.materialize(judge_renewals(staged, star.policies))
     valid = judged.where("reason IS NULL")
     # The order comes first in the struct and no two lines share it, so the greatest struct is the latest line.
     rest = [c for c in valid.columns if c not in (*SOURCE_ORDER, "policy_number")]
