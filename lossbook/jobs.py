@@ -20,6 +20,7 @@ from lossbook.plans import approx as P
 from lossbook.operators import validation as V
 from lossbook.plans import dashboard as D
 from lossbook.plans import deliveries as N
+from lossbook.plans import drift as Q
 from lossbook.plans import extract as X
 from lossbook.plans import loading as L
 from lossbook.plans import reserving as U
@@ -376,6 +377,10 @@ def claims_with_terms_in_force(spark: SparkSession, folder: str) -> DataFrame:
     return T.claims_with_terms(star, spark.read.parquet(path))
 
 
+def extract_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.extract_drift(read_claim_extract(spark, folder), read_star(spark, folder))
+
+
 def reconcile_extract_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return V.reconcile_deliveries(read_claim_extract(spark, folder), read_table(spark, folder, "delivery_manifest"))
 
