@@ -38,6 +38,11 @@ LEVEL = 3
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _address(folder: str) -> str:
+    """``folder`` under the name that Arrow has for its store: Spark's s3a:// and s3n:// are s3://."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def _record_id(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
@@ -103,7 +108,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def _write_batches(folder: str, date: str, archive_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(_address(folder))
         store.create_dir(base, recursive=True)
         out = path = None
         size = 0
@@ -175,7 +180,7 @@ def _rewrite(source, out, refers: dict[int, int]) -> list[dict]:
 
 def _normalise_batches(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(_address(folder))
         store.create_dir(base, recursive=True)
         for batch in batches:
             for row in batch.to_pylist():
@@ -215,7 +220,7 @@ def read_record(data: bytes) -> dict:
 
 def _read_batches(folder: str, with_html: bool, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = fs.FileSystem.from_uri(_address(folder))
         for batch in batches:
             for path in batch.column("archive").to_pylist():
                 with store.open_input_stream(path + ".idx", compression=None) as index:

@@ -37,3 +37,8 @@ def test_each_record_is_a_member_of_its_own():
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.archive_pages(pages, f"file://{scratch}"), f"file://{scratch}").count() == 0
+
+
+def test_store_names_that_spark_and_arrow_spell_differently():
+    folders = ["s3a://pages/crawl", "s3n://pages/s3a://x", "s3://pages", "hdfs://name:8020/pages", "file:///pages/s3a"]
+    assert [warc._address(f) for f in folders] == ["s3://pages/crawl", "s3://pages/s3a://x", "s3://pages", "hdfs://name:8020/pages", "file:///pages/s3a"]
