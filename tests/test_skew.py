@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lossbook.operators import ordering as O
+from lossbook.operators.skew import spread_join
 from lossbook.plans import analytics as A
 from lossbook.schema import STAR_TABLES, Star
 
@@ -70,3 +71,29 @@ def test_hot_date_is_spread_over_range_partitions(spark):
     sizes = [r["count"] for r in ranged.groupBy(O.PART).count().collect()]
     hot = joined.where(F.col("incident_date") == dt.date(2016, 5, 1)).count()
     assert max(sizes) < hot  # the hot date's rows are split across partitions
+
+
+def test_hot_policy_is_dealt_over_tasks_without_session_settings(spark):
+    claims = spark.range(30000).select(F.col("id").alias("claim_id"), F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 50 == 1, None)
+                                       .otherwise(F.col("id") % 5000).alias("policy_number"))
+    claims = claims.union(claims.where("claim_id < 10"))  # repeated rows
+    vehicles = spark.range(1, 6000).select((F.col("id") % 4000).alias("policy_number"), F.col("id").alias("vehicle_id"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = spread_join(claims, vehicles, "policy_number", by="claim_id")
+        sizes = sorted(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect())
+        want = claims.join(vehicles, "policy_number").select(got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(sizes) == 16 and sizes[-1] < 3 * sizes[len(sizes) // 2]
+
+
+def test_join_with_empty_sides_is_empty(spark):
+    some = spark.createDataFrame([(1, 2)], "policy_number long, claim_id long")
+    assert spread_join(some.limit(0), some.select("policy_number"), "policy_number", by="claim_id").count() == 0
+    assert spread_join(some, some.select("policy_number").limit(0), "policy_number", by="claim_id").count() == 0
