@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lossbook import jobs
 from lossbook.operators import validation as V
 from lossbook.plans import analytics as A
 from lossbook.schema import Star
-from lossbook.sources.lake import Lake
+from lossbook.session import fresh_work_dir
+from lossbook.sources.lake import Lake, table_counts
 from lossbook.sources.tables import read_star
 
 
@@ -75,7 +75,9 @@ def test_rows_lost_by_a_load_show_up(spark, sf0001, monkeypatch):
     write = Lake.write_segment
     monkeypatch.setattr(Lake, "write_segment", lambda lake, table, df: write(
         lake, table, df.where(F.col("claim_id") != 1) if table == "fact_claims" else df))
-    report = {r.table_name: r for r in jobs.reconcile_star_row_counts(spark, sf0001).collect()}
+    source = read_star(spark, sf0001)
+    loaded = Lake.create(spark, fresh_work_dir(spark, "lossy-load"), seed=source).star()
+    report = {r.table_name: r for r in V.reconcile_row_counts(loaded, table_counts(source)).collect()}
     claims = report.pop("fact_claims")
     assert claims.status == "MISMATCH" and claims.actual_rows == claims.expected_rows - 1
     assert len(report) == 4 and all(r.status == "OK" for r in report.values())
