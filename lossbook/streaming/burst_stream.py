@@ -5,8 +5,8 @@ a chain can be added up in any order, so nothing depends on when or in which bat
 
 1. Before the shuffle each task collapses the claims it reads into one row per policy and chain. A policy with a third
    of all claims sends a few rows for each Arrow batch.
-2. Each policy's state holds one row per chain, not its claims, and never expires: a late claim may extend a
-   chain of any age or join two.
+2. The state holds one row per chain, not the claims, and never expires: a late claim may extend a
+   chain of any age or join two. Policies share BUCKETS states, so a call of the state function handles many policies at once.
 3. Every change of a burst is appended to a Parquet folder as an alert with a revision number. An alert with 0 claims
    withdraws one whose first claim is no longer the first. The latest revision is what holds.
 """
@@ -28,6 +28,8 @@ DAY = 24 * 3600 * 1_000_000
 CHAIN = ("first", "last", "claims", "fraud_claims", "cents")
 CHAINS = "policy_number long, " + ", ".join(f"{c} long" for c in CHAIN)
 ALERTS = f"{CHAINS}, revision long"
+#: States that all policies are dealt to. A running query must keep the number.
+BUCKETS = 4096
 
 
 def _add_up(chains: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -51,25 +53,34 @@ def _partial_chains(gap: int):
 
 
 def joined_chains(chains: np.ndarray, gap: int) -> np.ndarray:
-    """One policy's ``chains`` in order, those that overlap or lie within ``gap`` of each other made one."""
-    chains = chains[np.argsort(chains[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(chains[:, 1])
-    return _add_up(chains, np.append(True, chains[1:, 0] - reach[:-1] > gap))
+    """``chains`` (policy_number, then CHAIN) in order, a policy's that overlap or lie within ``gap`` of each other made one."""
+    chains = chains[np.lexsort((chains[:, 1], chains[:, 0]))]
+    other = np.append(True, chains[1:, 0] != chains[:-1, 0])
+    # How far a policy's chains reach so far: a running maximum of ranks that starts anew with every policy.
+    ends, rank = np.unique(chains[:, 2], return_inverse=True)
+    floor = np.cumsum(other) * len(ends)
+    reach = ends[np.maximum.accumulate(floor + rank) - floor]
+    new = other | np.append(True, chains[1:, 1] - reach[:-1] > gap)
+    return np.column_stack([chains[new, 0], _add_up(chains[:, 1:], new)])
+
+
+def _not_in(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The rows that ``others`` lacks."""
+    known = set(map(tuple, others.tolist()))
+    return rows[[tuple(r) not in known for r in rows.tolist()]]
 
 
 def _alerts(gap: int, min_claims: int):
     def run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, held = state.get if state.exists else (0, [])
-        old = np.array(held, np.int64).reshape(-1, len(CHAIN))
-        now = old
-        for part in parts:
-            now = joined_chains(np.concatenate([now, part[list(CHAIN)].to_numpy(np.int64)]), gap)
-        state.update((revision + 1, now.ravel().tolist()))
-        before = {tuple(c) for c in old[old[:, 2] >= min_claims].tolist()}
-        after = {tuple(c) for c in now[now[:, 2] >= min_claims].tolist()}
-        gone = {c[0] for c in before} - {c[0] for c in after}
-        rows = sorted(after - before) + [(first, first, 0, 0, 0) for first in sorted(gone)]
-        yield pd.DataFrame([(key[0], *r, revision + 1) for r in rows], columns=["policy_number", *CHAIN, "revision"], dtype="int64")
+        revision, held = state.get if state.exists else (0, b"")
+        old = np.frombuffer(held, np.int64).reshape(-1, 1 + len(CHAIN))
+        now = joined_chains(np.concatenate([old, *(part[["policy_number", *CHAIN]].to_numpy(np.int64) for part in parts)]), gap)
+        state.update((revision + 1, now.tobytes()))
+        before, after = (c[c[:, 3] >= min_claims] for c in (old, now))
+        gone = _not_in(before[:, :2], after[:, :2])
+        withdrawn = np.column_stack([gone, gone[:, 1], np.zeros((len(gone), 3), np.int64)])
+        alerts = pd.DataFrame(np.concatenate([_not_in(after, before), withdrawn]), columns=["policy_number", *CHAIN])
+        yield alerts.assign(revision=revision + 1)
     return run
 
 
@@ -84,8 +95,8 @@ def start_burst_alerts(claims: DataFrame, target: str, checkpoint: str, gap_days
     rows = (claims.where("policy_number IS NOT NULL AND created_at IS NOT NULL")
                   .select("policy_number", "created_at", F.coalesce(F.col("fraud_reported").cast("long"), F.lit(0)).alias("fraud"),
                           F.coalesce((F.col("total_claim_amount") * 100).cast("long"), F.lit(0)).alias("cents")))
-    alerts = (rows.mapInArrow(_partial_chains(gap), CHAINS).groupBy("policy_number")
-                  .applyInPandasWithState(_alerts(gap, min_claims), ALERTS, "revision long, chains array<long>", "append", GroupStateTimeout.NoTimeout))
+    alerts = (rows.mapInArrow(_partial_chains(gap), CHAINS).withColumn("bucket", F.pmod(F.xxhash64("policy_number"), F.lit(BUCKETS))).groupBy("bucket")
+                  .applyInPandasWithState(_alerts(gap, min_claims), ALERTS, "revision long, chains binary", "append", GroupStateTimeout.NoTimeout))
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", target).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)).start()
     if once:

@@ -137,6 +137,13 @@ def test_bursts_do_not_depend_on_arrival(spark, sf0001, scratch):
     assert spark.read.parquet(target).where("claims = 0").count() > 0  # some alerts were withdrawn
 
 
+def test_policies_share_states(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(burst_stream, "BUCKETS", 5)
+    claims = read_claim_stream(spark, f"{sf0001}/fact_claims.parque[t]", jobs.read_table(spark, sf0001, "fact_claims").schema)
+    query = burst_stream.start_burst_alerts(claims, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 5
+
+
 def test_bursts_of_the_claims_table(spark, sf0001):
     claims = jobs.read_table(spark, sf0001, "fact_claims")
     assert {tuple(r) for r in jobs.stream_claim_bursts(spark, sf0001).collect()} == bursts_by_hand(claims.collect(), dt.timedelta(days=30), 2)
