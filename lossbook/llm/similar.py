@@ -10,7 +10,8 @@ of 0.8 or more. The join finds all links that matter to the components, exactly:
    shingle within their prefixes. Sets of equal size and prefix collapse into one group.
 3. Groups that share a prefix shingle are candidates. First each is compared with one
    centre per shingle, which joins families of copies without forming all their pairs;
-   then whatever still lies in different components is expanded and compared in full.
+   documents left outside then meet members of the largest component around them, again as long
+   as that joins many; whatever still lies in different components is expanded and compared in full.
    Before that a small sketch of each set rules out most pairs that only share a passage.
 """
 
@@ -37,6 +38,8 @@ SAMPLE_DOCS = 2000
 COMMON = 100_000
 #: Ways in which centres are chosen for groups before all remaining pairs are compared.
 STAR_TURNS = 2
+#: Documents are led to larger components again while at least one in so many of those compared is linked.
+WORTHWHILE = 20
 #: Bits of the filter that tells candidates from other documents; its size is fixed.
 FILTER_BITS = 1 << 25
 #: 64-bit words in the sketch of a set.
@@ -233,6 +236,42 @@ def _stars(lists: DataFrame, turn: int) -> DataFrame:
                  .select(F.least("c.gid", "gid").alias("a"), F.greatest("c.gid", "gid").alias("b")))
 
 
+def _mixed(labelled: DataFrame) -> DataFrame:
+    """The rows of ``labelled`` whose shingle is shared across components ``low`` to ``high``."""
+    mixed = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("shingle")
+    return labelled.join(mixed, "shingle")
+
+
+def _outsiders(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs of documents with members of the largest component in a list they are in, at most eight for each.
+
+    In a family whose members are barely similar enough a single centre misses many; each list picks another member here.
+    """
+    spans = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    weights = members.groupBy("component").agg(F.count("*").alias("weight"))
+    size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + turn / 2).alias("size")
+    rows = (_mixed(lists.join(spans, "gid")).select("gid", "shingle", "n", size).join(members.join(weights, "component"), "gid"))
+    member = F.struct("weight", "component", F.xxhash64("doc_id", "shingle", F.lit(turn)).alias("order"), "doc_id", "n")
+    centres = rows.groupBy("shingle", "size").agg(F.max(member).alias("c"))
+    return (rows.join(centres, ["shingle", "size"]).where((F.col("c.component") != F.col("component")) & _close("n", "c.n"))
+                .groupBy("doc_id", F.pmod("shingle", F.lit(8)).alias("kind")).agg(F.max("c").alias("c"))
+                .select(F.least("c.doc_id", "doc_id").alias("a"), F.greatest("c.doc_id", "doc_id").alias("b")).distinct())
+
+
+def _gathered(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` after documents were led to the largest components around them, as often as that joins many."""
+    sketches, turn = sets.select("doc_id", "n", "sketch"), 0
+    while True:
+        pairs = _outsiders(members, lists, turn)
+        for end in "ab":
+            pairs = pairs.join(sketches.toDF(end, f"n_{end}", f"of_set_{end}"), end)
+        pairs = saved(pairs.where(_may_link("n_a", "n_b", "of_set_a", "of_set_b")).select("a", "b"), "similar-pairs")
+        links = saved(_linked(pairs, sets), "similar-links")
+        members, turn = _merged(members, links), turn + 1
+        if WORTHWHILE * links.count() <= members.count():
+            return members
+
+
 def _remaining(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of documents in different components whose groups share a prefix shingle or are one."""
     members = members.join(sets.select("doc_id", "n", "sketch"), "doc_id")
@@ -240,9 +279,7 @@ def _remaining(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFra
     centres = members.where("doc_id = gid").select("gid", F.col("sketch").alias("centre"))
     spans = (members.join(centres, "gid").groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.first("centre").alias("sketch"),
                                                              F.max(F.expr(f"coalesce({_apart('sketch', 'centre')}, {64 * SKETCH_WORDS})")).alias("spread")))
-    labelled = lists.drop("n").join(spans, "gid")
-    mixed = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("shingle")
-    left = labelled.join(mixed, "shingle")
+    left = _mixed(lists.drop("n").join(spans, "gid"))
     right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high", "sketch", "spread")))
     # Sets have nothing in common before their first common shingle, so what follows it must suffice.
     enough = F.expr(f"{100 + PERCENT} * (1 + least(after, after_2)) >= {PERCENT} * (n + n_2)")
@@ -275,6 +312,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     for turn in range(STAR_TURNS):
         pairs = pairs.union(_stars(lists, turn))
     members = _merged(members, saved(_linked(pairs.distinct(), sets), "similar-links"))
+    members = _gathered(members, lists, sets)
     members = _merged(members, saved(_linked(_remaining(members, lists, sets), sets), "similar-links"))
     of_set = members.select(F.col("doc_id").alias("first"), "component")
     same = summary.where("n > 0").groupBy("n", "low", "high").agg(F.min("doc_id").alias("first"))

@@ -66,6 +66,27 @@ def test_families_of_edited_copies(spark):
     check(spark, texts)
 
 
+def test_barely_similar_family_is_not_paired_throughout(spark, monkeypatch):
+    """Made-up copies of one text with one or two other words each, so that most pairs lie near the limit."""
+    rng = random.Random(5)
+    base, texts, left = [f"b{i}" for i in range(150)], {}, []
+    for d in range(200):
+        words = list(base)
+        for at in rng.sample(range(5, 145), 1 + d % 2):
+            words[at] = f"x{d}"
+        texts[d] = " ".join(words)
+    remaining = similar._remaining
+
+    def counted(*args):
+        pairs = remaining(*args)
+        left.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar, "_remaining", counted)
+    check(spark, texts)
+    assert left[0] < len(texts)
+
+
 def test_chain_of_links(spark):
     """Each document drops some words of the one before: the ends of the chain are linked only through it."""
     words = [f"c{i}" for i in range(400)]
