@@ -79,11 +79,12 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
                       F.array(*fields).alias("_values"), F.monotonically_increasing_id().alias("_at")).checkpoint()
     headers = rows.groupBy("source_file").agg(F.min("_at").alias("_first"), F.min_by("_values", "_at").alias("_header"))
     renamed = F.transform("_header", lambda c: F.coalesce(*(F.when(c == old, F.lit(new)) for old, new in HEADER_RENAMES.items()), c))
-    headers = headers.withColumn("_header", renamed)
+    places = F.transform(F.array(*map(F.lit, EXTRACT_NAMES)), lambda c: F.array_position("_header", c).cast("int"))
+    # Columns are looked for once per file; a line only takes its values from the places found.
+    headers = headers.withColumn("_header", renamed).select("source_file", "_first", places.alias("_places"))
     columns = []
-    for column in EXTRACT_NAMES:
-        place = F.array_position("_header", F.lit(column))
+    for i, column in enumerate(EXTRACT_NAMES):
         lacking = F.lit(OPTIONAL_COLUMNS[column]) if column in OPTIONAL_COLUMNS else F.raise_error(F.concat(F.col("source_file"), F.lit(f" lacks column {column}"))).cast("string")
-        columns.append(F.when(place > 0, F.try_element_at("_values", place.cast("int"))).otherwise(lacking).alias(column))
+        columns.append(F.when(F.col("_places")[i] > 0, F.try_element_at("_values", F.col("_places")[i])).otherwise(lacking).alias(column))
     return (rows.join(headers, "source_file").where("_at > _first")
                 .select("source_file", (F.col("_at") - F.col("_first") + 1).alias("source_line"), "received_at", *columns))

@@ -75,6 +75,15 @@ def test_unreadable_delivery_leaves_the_old_tables(spark, sf0001, scratch, lake)
     assert (lake.version(), table_counts(lake.star())) == before
 
 
+def test_headers_are_searched_once_per_file(spark, scratch):
+    """Lines (made up) take their values from known places; no line searches its file's header."""
+    write_csv(f"{scratch}/a.csv", [dict.fromkeys(EXTRACT_NAMES, "7")] * 3, EXTRACT_NAMES)
+    lines = read_delivered_csv(spark, f"{scratch}/a.csv")
+    per_line, per_file = lines._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "array_position" in per_file and "array_position" not in per_line
+    assert [tuple(r)[3:] for r in lines.collect()] == [("7",) * len(EXTRACT_NAMES)] * 3
+
+
 def test_merge_against_plain_python(spark, sf0001, lake):
     """Made-up renewals: lines of the extract moved to known policies, some of them several times."""
     star = lake.star()
