@@ -162,17 +162,14 @@ def _search(counts: np.ndarray, capacity: int, bound: int, nodes: int,
         counts[top] -= 1
         found = completions(counts, capacity - top)
         counts[top] += 1
-        stock = counts.copy()
-
-        def fillings() -> Iterator[Filling | None]:
-            for rest in found:
-                if rest is None:
-                    yield None
-                    continue
-                lengths = (top, *rest)
-                most = min(int(stock[n]) // lengths.count(n) for n in set(lengths))
-                yield from (Filling(lengths, times) for times in dict.fromkeys(most if r is None else r for r in repeats))
-        return fillings()
+        for rest in found:
+            if rest is None:
+                yield None
+                continue
+            lengths = (top, *rest)
+            # Whenever the search comes back here, the counts are what they were: no copy is held for each bin on the way.
+            most = min(int(counts[n]) // lengths.count(n) for n in set(lengths))
+            yield from (Filling(lengths, times) for times in dict.fromkeys(most if r is None else r for r in repeats))
 
     def apply(filling: Filling, sign: int) -> int:
         for n in filling.lengths:

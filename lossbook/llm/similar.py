@@ -139,17 +139,17 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     every = max(1, docs.count() // SAMPLE_DOCS)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
     rows = (sample.mapInArrow(_set_batches, SETS).select(F.explode("shingles").alias("shingle"))
-                  .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+                  .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).select("shingle").toArrow())
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def _filter_of(ids: DataFrame) -> np.ndarray:
     """A bitmap of hashed doc_ids of fixed size: no id is missed, a few others pass."""
     rows = (ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
                .selectExpr("cast(bit div 64 AS int) AS place", "shiftleft(1L, cast(bit % 64 AS int)) AS bit")
-               .groupBy("place").agg(F.bit_or("bit").alias("bits")).toPandas())
+               .groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
@@ -250,7 +250,7 @@ def _outsiders(members: DataFrame, lists: DataFrame, turn: int) -> DataFrame:
     spans = members.groupBy("gid").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     weights = members.groupBy("component").agg(F.count("*").alias("weight"))
     size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + turn / 2).alias("size")
-    rows = (_mixed(lists.join(spans, "gid")).select("gid", "shingle", "n", size).join(members.join(weights, "component"), "gid"))
+    rows = saved(_mixed(lists.join(spans, "gid")).select("gid", "shingle", "n", size).join(members.join(weights, "component"), "gid"), "similar-mixed")
     member = F.struct("weight", "component", F.xxhash64("doc_id", "shingle", F.lit(turn)).alias("order"), "doc_id", "n")
     centres = rows.groupBy("shingle", "size").agg(F.max(member).alias("c"))
     return (rows.join(centres, ["shingle", "size"]).where((F.col("c.component") != F.col("component")) & _close("n", "c.n"))
@@ -277,9 +277,9 @@ def _remaining(members: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFra
     members = members.join(sets.select("doc_id", "n", "sketch"), "doc_id")
     # How far the sketches of a group's members lie from that of the document it is named after.
     centres = members.where("doc_id = gid").select("gid", F.col("sketch").alias("centre"))
-    spans = (members.join(centres, "gid").groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.first("centre").alias("sketch"),
-                                                             F.max(F.expr(f"coalesce({_apart('sketch', 'centre')}, {64 * SKETCH_WORDS})")).alias("spread")))
-    left = _mixed(lists.drop("n").join(spans, "gid"))
+    spans = saved(members.join(centres, "gid").groupBy("gid").agg(F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.first("centre").alias("sketch"),
+                                                             F.max(F.expr(f"coalesce({_apart('sketch', 'centre')}, {64 * SKETCH_WORDS})")).alias("spread")), "similar-spans")
+    left = saved(_mixed(lists.drop("n").join(spans, "gid")), "similar-mixed")
     right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("gid", "n", "after", "low", "high", "sketch", "spread")))
     # Sets have nothing in common before their first common shingle, so what follows it must suffice.
     enough = F.expr(f"{100 + PERCENT} * (1 + least(after, after_2)) >= {PERCENT} * (n + n_2)")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from lossbook.llm import components, similar
+from lossbook.llm.frames import saved
 
 
 def shingles(text):
@@ -87,6 +88,21 @@ def test_barely_similar_family_is_not_paired_throughout(spark, monkeypatch):
     assert left[0] < len(texts)
 
 
+def test_no_plan_holds_many_joins(spark, monkeypatch):
+    """Spark plans every join again after each stage, which takes memory however few the documents are."""
+    joins = []
+
+    def counted(df, *args):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return saved(df, *args)
+
+    monkeypatch.setattr(similar, "saved", counted)
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*words[:58], f"end{i}"])) for i in range(6)], "doc_id long, text string")
+    assert {r.component_id for r in similar.similar_groups(docs).collect()} == {0}
+    assert max(joins) <= 12
+
+
 def test_chain_of_links(spark):
     """Each document drops some words of the one before: the ends of the chain are linked only through it."""
     words = [f"c{i}" for i in range(400)]

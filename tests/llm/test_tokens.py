@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -65,6 +66,18 @@ def test_bin_completion_skips_items_that_fit():
     assert sum(f.times for f in fillings) == 2
 
 
+def test_bin_completion_holds_little_for_each_bin():
+    """2049 sequences are filled one by one here; a copy of the length counts for each would take over 60 MB."""
+    tracemalloc.start()
+    try:
+        fillings = packing.bin_completion(np.minimum(np.arange(4097), 1), 4096)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(f.times for f in fillings) == 2049
+    assert most < 10 << 20
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 12), min_size=1, max_size=9))
 def test_bin_completion_finds_the_fewest_bins(items):
